@@ -179,6 +179,11 @@ def daily_numeric_means(capture: DataFrame, glucose_reference: float) -> DataFra
             .withColumn("glucose_shift", F.col("mean_glucose") - F.lit(glucose_reference)))
 
 
+def is_object_column():
+    """True for rows whose ``value`` is valid UTF-8 holding a JSON object."""
+    return json_entries(F.col("value")).isNotNull()
+
+
 def label_counts(decoded: DataFrame) -> DataFrame:
     """Messages per (column, label) for smoking status and gender, as sent."""
     return melt(decoded, ["smoking_status", "gender"]).groupBy("column", "label").agg(
