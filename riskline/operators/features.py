@@ -29,7 +29,7 @@ ENC = [f"{c}_enc" for c in CATEGORIES]
 _FILLED_BMI = "bmi_filled"
 
 
-def usable(records: DataFrame) -> DataFrame:
+def usable():
     """Condition for rows the feature assembly can take: numerics and flags present."""
     return (~is_missing(F.col("age")) & ~is_missing(F.col("avg_glucose_level"))
             & F.col("hypertension").isNotNull() & F.col("heart_disease").isNotNull())
@@ -38,7 +38,7 @@ def usable(records: DataFrame) -> DataFrame:
 def split_usable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records with parsed BMI, split into kept rows and rows to quarantine."""
     parsed = records.withColumn("bmi", parse_decimal_text(F.col("bmi")))
-    ok = usable(parsed)
+    ok = usable()
     return parsed.where(ok), parsed.where(~ok)
 
 
