@@ -138,7 +138,7 @@ def validate(records: DataFrame) -> DataFrame:
         code(F.col("_versions") > 1, "id_conflict"),
     ]
     issues = F.array_sort(F.array_compact(F.array(*checks)))
-    blocking = F.array("age_missing", "glucose_missing", "flag_missing")
+    blocking = F.array(*[F.lit(c) for c in ("age_missing", "glucose_missing", "flag_missing")])
     return joined.select(
         "patient_id",
         issues.alias("issues"),
