@@ -241,3 +241,24 @@ SELECT patient_id,
   CASE WHEN coalesce(sg, 0) = 0 THEN 0.0 ELSE (g - mg) / sg END AS glucose_z,
   CASE WHEN coalesce(sb, 0) = 0 THEN 0.0 ELSE (bmi - mb) / sb END AS bmi_z
 FROM k, s"""
+
+
+_ALL_RECORD_COLUMNS = ("patient_id, gender, age, hypertension, heart_disease, ever_married, work_type, "
+                       "residence_type, avg_glucose_level, bmi, smoking_status, stroke")
+VALIDATE_PATIENT_RECORDS_SQL = f"""WITH p AS (SELECT *, {PARSED_BMI_SQL} AS bmi_num,
+    count(*) OVER (PARTITION BY {_ALL_RECORD_COLUMNS}) AS copies FROM patient_records),
+v AS (SELECT patient_id AS vid, count(*) AS versions FROM (SELECT DISTINCT * FROM patient_records) d GROUP BY patient_id),
+i AS (SELECT patient_id, list_sort(list_filter([
+    CASE WHEN age IS NULL OR isnan(age) THEN 'age_missing' END,
+    CASE WHEN NOT (age IS NULL OR isnan(age)) AND (age < 0 OR age > 100) THEN 'age_range' END,
+    CASE WHEN avg_glucose_level IS NULL OR isnan(avg_glucose_level) THEN 'glucose_missing' END,
+    CASE WHEN hypertension IS NULL OR heart_disease IS NULL THEN 'flag_missing' END,
+    CASE WHEN hypertension NOT IN (0, 1) OR heart_disease NOT IN (0, 1) THEN 'flag_value' END,
+    CASE WHEN bmi IS NULL OR bmi = 'N/A' OR isnan(bmi_num) THEN 'bmi_missing' END,
+    CASE WHEN bmi IS NOT NULL AND bmi <> 'N/A' AND bmi_num IS NULL THEN 'bmi_invalid' END,
+    CASE WHEN smoking_status IS NULL OR gender IS NULL THEN 'category_missing' END,
+    CASE WHEN stroke IS NULL OR stroke NOT IN (0, 1) THEN 'label_invalid' END,
+    CASE WHEN copies > 1 THEN 'repeated' END,
+    CASE WHEN versions > 1 THEN 'id_conflict' END], lambda x: x IS NOT NULL)) AS issues
+  FROM p JOIN v ON p.patient_id = v.vid)
+SELECT patient_id, issues, NOT list_has_any(issues, ['age_missing', 'glucose_missing', 'flag_missing']) AS ok FROM i"""

@@ -22,6 +22,7 @@ CASES = [
     (R.class_balance_weights, R.CLASS_BALANCE_WEIGHTS_SQL, ["stroke", "rows", "weight"]),
     (R.index_categories, R.INDEX_CATEGORIES_SQL, ["column", "label", "rows", "idx"]),
     (R.standardize_numerics, R.STANDARDIZE_NUMERICS_SQL, ["patient_id", "age_z", "glucose_z", "bmi_z"]),
+    (R.validate_patient_records, R.VALIDATE_PATIENT_RECORDS_SQL, ["patient_id", "issues", "ok"]),
 ]
 
 
