@@ -165,3 +165,80 @@ def feature_parity(state, records: DataFrame) -> DataFrame:
     differing = F.when(F.col("in_stream"), F.array_compact(F.array(*checks))) \
         .otherwise(F.array().cast("array<string>"))
     return with_stream.select("patient_id", "in_stream", differing.alias("differing"))
+
+
+_PARSED_BMI_SQL = """CASE WHEN bmi = 'N/A' THEN NULL
+  WHEN regexp_full_match(trim(bmi), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(bmi) AS DOUBLE)
+  WHEN trim(bmi) = 'NaN' THEN CAST('NaN' AS DOUBLE) END"""
+# Kept rows with imputed BMI, the scaling moments and the label ranks, in DuckDB.
+_STATE_CTES_SQL = f"""p AS (SELECT *, {_PARSED_BMI_SQL} AS bmi_num FROM patient_records),
+k AS (SELECT * FROM p WHERE age IS NOT NULL AND NOT isnan(age) AND avg_glucose_level IS NOT NULL
+      AND NOT isnan(avg_glucose_level) AND hypertension IS NOT NULL AND heart_disease IS NOT NULL),
+im AS (SELECT avg(bmi_num) AS mean FROM k WHERE bmi_num IS NOT NULL AND NOT isnan(bmi_num)),
+f AS (SELECT k.*, CASE WHEN bmi_num IS NULL OR isnan(bmi_num) THEN im.mean ELSE bmi_num END AS bmi_f FROM k, im),
+s AS (SELECT avg(age) AS ma, stddev_samp(age) AS sa, avg(avg_glucose_level) AS mg, stddev_samp(avg_glucose_level) AS sg,
+             avg(bmi_f) AS mb, stddev_samp(bmi_f) AS sb FROM f),
+vs AS (SELECT smoking_status AS label, count(*) AS n,
+         row_number() OVER (ORDER BY count(*) DESC, smoking_status COLLATE "C") - 1 AS idx
+       FROM f WHERE smoking_status IS NOT NULL GROUP BY smoking_status),
+vg AS (SELECT gender AS label, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, gender COLLATE "C") - 1 AS idx
+       FROM f WHERE gender IS NOT NULL GROUP BY gender),
+ks AS (SELECT count(*) AS k FROM vs), kg AS (SELECT count(*) AS k FROM vg)"""
+
+FITTED_FEATURE_STATE_SQL = f"""WITH {_STATE_CTES_SQL}
+SELECT 'impute_mean' AS kind, 'bmi' AS "column", '' AS label, mean AS value FROM im
+UNION ALL SELECT 'scale_mean', 'age', '', ma FROM s UNION ALL SELECT 'scale_stddev', 'age', '', sa FROM s
+UNION ALL SELECT 'scale_mean', 'avg_glucose_level', '', mg FROM s UNION ALL SELECT 'scale_stddev', 'avg_glucose_level', '', sg FROM s
+UNION ALL SELECT 'scale_mean', 'bmi', '', mb FROM s UNION ALL SELECT 'scale_stddev', 'bmi', '', sb FROM s
+UNION ALL SELECT 'label', 'smoking_status', label, idx FROM vs
+UNION ALL SELECT 'label', 'gender', label, idx FROM vg"""
+
+PREPARE_PATIENT_FEATURES_SQL = f"""WITH {_STATE_CTES_SQL}
+SELECT [CASE WHEN coalesce(sa, 0) = 0 THEN 0 ELSE (age - ma) / sa END,
+        CASE WHEN coalesce(sg, 0) = 0 THEN 0 ELSE (avg_glucose_level - mg) / sg END,
+        CASE WHEN coalesce(sb, 0) = 0 THEN 0 ELSE (bmi_f - mb) / sb END,
+        CAST(hypertension AS DOUBLE), CAST(heart_disease AS DOUBLE)]
+       || list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN 1.0 ELSE 0.0 END)
+       || list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN 1.0 ELSE 0.0 END) AS features,
+  stroke, age, hypertension, heart_disease, avg_glucose_level, bmi_f AS bmi, smoking_status, gender
+FROM f LEFT JOIN vs ON f.smoking_status = vs.label LEFT JOIN vg ON f.gender = vg.label, s, ks, kg"""
+
+PROFILE_CLEAN_RECORDS_SQL = f"""WITH {_STATE_CTES_SQL},
+t AS (SELECT age, avg_glucose_level AS g, bmi_f AS bmi, hypertension, heart_disease, smoking_status, gender FROM f)
+SELECT 'shape' AS section, 'table' AS subject, 'rows' AS measure, CAST(count(*) AS DOUBLE) AS value FROM t
+UNION ALL SELECT 'shape', 'table', 'columns', 9
+UNION ALL SELECT 'numeric', 'age', 'mean', avg(age) FROM t UNION ALL SELECT 'numeric', 'age', 'min', min(age) FROM t
+UNION ALL SELECT 'numeric', 'age', 'max', max(age) FROM t UNION ALL SELECT 'numeric', 'age', 'stddev', stddev_samp(age) FROM t
+UNION ALL SELECT 'numeric', 'avg_glucose_level', 'mean', avg(g) FROM t UNION ALL SELECT 'numeric', 'avg_glucose_level', 'min', min(g) FROM t
+UNION ALL SELECT 'numeric', 'avg_glucose_level', 'max', max(g) FROM t UNION ALL SELECT 'numeric', 'avg_glucose_level', 'stddev', stddev_samp(g) FROM t
+UNION ALL SELECT 'numeric', 'bmi', 'mean', avg(bmi) FROM t UNION ALL SELECT 'numeric', 'bmi', 'min', min(bmi) FROM t
+UNION ALL SELECT 'numeric', 'bmi', 'max', max(bmi) FROM t UNION ALL SELECT 'numeric', 'bmi', 'stddev', stddev_samp(bmi) FROM t
+UNION ALL SELECT 'flag', 'hypertension', 'count', count(*) FILTER (WHERE hypertension = 1) FROM t
+UNION ALL SELECT 'flag', 'hypertension', 'percent', 100.0 * count(*) FILTER (WHERE hypertension = 1) / nullif(count(*), 0) FROM t
+UNION ALL SELECT 'flag', 'heart_disease', 'count', count(*) FILTER (WHERE heart_disease = 1) FROM t
+UNION ALL SELECT 'flag', 'heart_disease', 'percent', 100.0 * count(*) FILTER (WHERE heart_disease = 1) / nullif(count(*), 0) FROM t
+UNION ALL SELECT 'category', CASE WHEN smoking_status IS NULL THEN 'smoking_status' ELSE 'smoking_status=' || smoking_status END,
+  'count', count(*) FROM t GROUP BY smoking_status
+UNION ALL SELECT 'category', CASE WHEN gender IS NULL THEN 'gender' ELSE 'gender=' || gender END, 'count', count(*) FROM t GROUP BY gender
+UNION ALL SELECT 'missing', 'age', 'count', count(*) FILTER (WHERE age IS NULL) FROM t
+UNION ALL SELECT 'missing', 'age', 'percent', 100.0 * count(*) FILTER (WHERE age IS NULL) / nullif(count(*), 0) FROM t
+UNION ALL SELECT 'missing', 'avg_glucose_level', 'count', count(*) FILTER (WHERE g IS NULL) FROM t
+UNION ALL SELECT 'missing', 'avg_glucose_level', 'percent', 100.0 * count(*) FILTER (WHERE g IS NULL) / nullif(count(*), 0) FROM t
+UNION ALL SELECT 'missing', 'bmi', 'count', count(*) FILTER (WHERE bmi IS NULL) FROM t
+UNION ALL SELECT 'missing', 'bmi', 'percent', 100.0 * count(*) FILTER (WHERE bmi IS NULL) / nullif(count(*), 0) FROM t"""
+
+HOLDOUT_CLASS_BALANCE_SQL = f"""WITH {_STATE_CTES_SQL},
+b AS (SELECT stroke, CAST(('0x' || substr(md5('42:' || CAST(patient_id AS VARCHAR)), 1, 8)) AS UBIGINT) % 100 AS bucket
+      FROM f WHERE stroke IN (0, 1))
+SELECT CASE WHEN bucket >= 80 THEN 'holdout' ELSE 'train' END AS side, count(*) AS rows,
+  count(*) FILTER (WHERE stroke = 1) AS strokes, count(*) FILTER (WHERE stroke = 1) / count(*) AS stroke_rate
+FROM b GROUP BY 1"""
+
+ONE_HOT_CATEGORIES_SQL = """WITH vs AS (SELECT smoking_status AS label, row_number() OVER (ORDER BY count(*) DESC, smoking_status COLLATE "C") - 1 AS idx
+       FROM patient_records WHERE smoking_status IS NOT NULL GROUP BY smoking_status),
+vg AS (SELECT gender AS label, row_number() OVER (ORDER BY count(*) DESC, gender COLLATE "C") - 1 AS idx
+       FROM patient_records WHERE gender IS NOT NULL GROUP BY gender),
+ks AS (SELECT count(*) AS k FROM vs), kg AS (SELECT count(*) AS k FROM vg)
+SELECT patient_id, list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN 1.0 ELSE 0.0 END) AS smoking_status_enc,
+  list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN 1.0 ELSE 0.0 END) AS gender_enc
+FROM patient_records r LEFT JOIN vs ON r.smoking_status = vs.label LEFT JOIN vg ON r.gender = vg.label, ks, kg"""
