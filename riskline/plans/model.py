@@ -233,12 +233,3 @@ b AS (SELECT stroke, CAST(('0x' || substr(md5('42:' || CAST(patient_id AS VARCHA
 SELECT CASE WHEN bucket >= 80 THEN 'holdout' ELSE 'train' END AS side, count(*) AS rows,
   count(*) FILTER (WHERE stroke = 1) AS strokes, count(*) FILTER (WHERE stroke = 1) / count(*) AS stroke_rate
 FROM b GROUP BY 1"""
-
-ONE_HOT_CATEGORIES_SQL = """WITH vs AS (SELECT smoking_status AS label, row_number() OVER (ORDER BY count(*) DESC, smoking_status COLLATE "C") - 1 AS idx
-       FROM patient_records WHERE smoking_status IS NOT NULL GROUP BY smoking_status),
-vg AS (SELECT gender AS label, row_number() OVER (ORDER BY count(*) DESC, gender COLLATE "C") - 1 AS idx
-       FROM patient_records WHERE gender IS NOT NULL GROUP BY gender),
-ks AS (SELECT count(*) AS k FROM vs), kg AS (SELECT count(*) AS k FROM vg)
-SELECT patient_id, list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN 1.0 ELSE 0.0 END) AS smoking_status_enc,
-  list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN 1.0 ELSE 0.0 END) AS gender_enc
-FROM patient_records r LEFT JOIN vs ON r.smoking_status = vs.label LEFT JOIN vg ON r.gender = vg.label, ks, kg"""

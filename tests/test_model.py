@@ -10,24 +10,18 @@ from riskline.plans.artifacts import trained
 from tests.compare import assert_same_rows
 
 SQL_CASES = ["fitted_feature_state", "prepare_patient_features", "profile_clean_records",
-             "holdout_class_balance", "one_hot_categories"]
+             "holdout_class_balance"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
 def test_matches_sql(spark, tables_dir, duck, name):
-    job = getattr(Mo, name, None)
-    if job is None:
-        from riskline.plans import records
-        job = getattr(records, name)
+    job = getattr(Mo, name)
     assert_same_rows(job(spark, tables_dir), duck, getattr(Mo, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
-    job = getattr(Mo, name, None)
-    if job is None:
-        from riskline.plans import records
-        job = getattr(records, name)
+    job = getattr(Mo, name)
     assert_same_rows(job(spark, odd_dir), duck_odd, getattr(Mo, name.upper() + "_SQL"))
 
 

@@ -23,6 +23,7 @@ CASES = [
     (R.index_categories, R.INDEX_CATEGORIES_SQL, ["column", "label", "rows", "idx"]),
     (R.standardize_numerics, R.STANDARDIZE_NUMERICS_SQL, ["patient_id", "age_z", "glucose_z", "bmi_z"]),
     (R.validate_patient_records, R.VALIDATE_PATIENT_RECORDS_SQL, ["patient_id", "issues", "ok"]),
+    (R.one_hot_categories, R.ONE_HOT_CATEGORIES_SQL, ["patient_id", "smoking_status_enc", "gender_enc"]),
 ]
 
 
