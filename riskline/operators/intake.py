@@ -18,21 +18,44 @@ from riskline.schemas import MESSAGE_KEY, TOPIC_ROWS, WIRE_FIELDS
 TOPIC_COLUMNS = [f.name for f in TOPIC_ROWS.fields]
 
 
-def dedupe_capture(capture: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once; copies of a key are identical rows."""
-    return capture.dropDuplicates(MESSAGE_KEY)
+def dedupe_capture(capture: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each (topic, partition, offset) once, keeping ``columns`` (default: all).
+
+    Copies of a key are identical rows, so a distinct over any projection
+    that includes the key gives one row per message. Unlike keeping the
+    first row per key, a distinct groups on the columns themselves, which
+    keeps it a hash aggregate that combines copies map-side and shuffles
+    only the projected columns.
+    """
+    columns = columns or capture.columns
+    missing = [k for k in MESSAGE_KEY if k not in columns]
+    return capture.select(*missing, *columns).distinct()
+
+
+def parse_once(df: DataFrame, **parsed) -> DataFrame:
+    """Add the named parse results as columns, computing each exactly once per row.
+
+    The results pass through a one-row generator. Filters on them then stay
+    above it: without it the optimizer pushes a filter below the projection
+    and copies the JSON parse into the filter once per reference.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in parsed.items()]))
+    return df.select("*", F.inline(packed))
 
 
 def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The seven typed wire fields of each message, beside the columns in ``keep``."""
     keep = keep if keep is not None else MESSAGE_KEY
-    parsed = messages.select(*keep, "value", decode_wire(F.col("value")).alias("_w"))
+    parsed = parse_once(messages.select(*keep, *([] if "value" in keep else ["value"])),
+                        _w=decode_wire(F.col("value")))
     return parsed.select(*keep, *wire_fields(F.col("_w"), F.col("value")))
 
 
 def decode_capture(capture: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode each distinct message of a capture."""
-    return decode(dedupe_capture(capture), keep)
+    keep = keep if keep is not None else MESSAGE_KEY
+    needed = list(dict.fromkeys([*MESSAGE_KEY, *keep, "value"]))
+    return decode(dedupe_capture(capture, needed), keep)
 
 
 def fill_smoking(decoded: DataFrame, value: str = "unknown") -> DataFrame:
@@ -61,8 +84,8 @@ def scorable(decoded: DataFrame) -> DataFrame:
 def field_statuses(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per message: whether it is a JSON object and each field's status."""
     keep = keep if keep is not None else MESSAGE_KEY
-    parsed = messages.select(*keep, "value", decode_wire(F.col("value")).alias("_w"),
-                             json_entries(F.col("value")).alias("_e"))
+    parsed = parse_once(messages.select(*keep, "value"), _w=decode_wire(F.col("value")),
+                        _e=json_entries(F.col("value")))
     fields = parsed.select(*keep, "value", "_e", *wire_fields(F.col("_w"), F.col("value")))
     decoded = F.struct(*[F.col(n) for n in WIRE_FIELDS])
     return fields.select(*keep, "value", *WIRE_FIELDS, F.col("_e").isNotNull().alias("is_object"),
@@ -72,7 +95,7 @@ def field_statuses(messages: DataFrame, keep: list[str] | None = None) -> DataFr
 
 def field_health(capture: DataFrame) -> DataFrame:
     """Per wire field: messages where it is valid, JSON null, absent or of the wrong type."""
-    statuses = field_statuses(dedupe_capture(capture)).where("is_object")
+    statuses = field_statuses(dedupe_capture(capture, [*MESSAGE_KEY, "value"])).where("is_object")
     long = melt(statuses, [f"{n}__status" for n in WIRE_FIELDS], name="field", value="status")
     return (long.groupBy(F.regexp_replace("field", "__status$", "").alias("field"))
                 .agg(*[F.count_if(F.col("status") == s).alias(s)
@@ -81,7 +104,7 @@ def field_health(capture: DataFrame) -> DataFrame:
 
 def rejection_reasons(capture: DataFrame) -> DataFrame:
     """Messages the scoring stream cannot score, with the first reason and raw value."""
-    statuses = field_statuses(dedupe_capture(capture))
+    statuses = field_statuses(dedupe_capture(capture, [*MESSAGE_KEY, "value"]))
     bmi = parse_decimal_text(F.col("bmi"))
     not_utf8 = F.col("value").isNull() | ~F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
     bad_type = F.lit(False)
@@ -101,7 +124,7 @@ def site_column():
 
 def site_daily_counts(capture: DataFrame) -> DataFrame:
     """Messages per (site, UTC day) and each site's share of that day."""
-    counts = (dedupe_capture(capture)
+    counts = (dedupe_capture(capture, [*MESSAGE_KEY, "key", "timestamp"])
               .groupBy(site_column().alias("site"), utc_date(F.col("timestamp")).alias("day"))
               .agg(F.count("*").alias("messages")))
     per_day = Window.partitionBy("day")
@@ -110,7 +133,7 @@ def site_daily_counts(capture: DataFrame) -> DataFrame:
 
 def top_sites(capture: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` keyed sites with the most messages, ties by site in code-point order."""
-    per_site = (dedupe_capture(capture).where(F.col("key").isNotNull())
+    per_site = (dedupe_capture(capture, [*MESSAGE_KEY, "key", "timestamp"]).where(F.col("key").isNotNull())
                 .groupBy(site_column().alias("site"))
                 .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"),
                      F.max("timestamp").alias("last_seen")))
@@ -121,7 +144,7 @@ def top_sites(capture: DataFrame, n: int = 20) -> DataFrame:
 
 def offset_gaps(capture: DataFrame) -> DataFrame:
     """Per topic partition: offset range, distinct offsets and offsets missing in between."""
-    return (dedupe_capture(capture).groupBy("topic", "partition")
+    return (dedupe_capture(capture, MESSAGE_KEY).groupBy("topic", "partition")
             .agg(F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
                  F.count("*").alias("messages"))
             .withColumn("missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")))
@@ -137,7 +160,7 @@ def late_messages(capture: DataFrame, threshold_seconds: float = 300.0,
     tasks: each block's maximum is combined across earlier blocks (a small
     table), and only the within-block running maximum needs ordered rows.
     """
-    rows = (dedupe_capture(capture).select("topic", "partition", "offset", "timestamp")
+    rows = (dedupe_capture(capture, [*MESSAGE_KEY, "timestamp"])
             .withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)).cast("bigint")))
     part = ["topic", "partition"]
     block_max = rows.groupBy(*part, "_block").agg(F.max("timestamp").alias("_bmax"))
@@ -157,7 +180,7 @@ def late_messages(capture: DataFrame, threshold_seconds: float = 300.0,
 
 def volume_per_minute(capture: DataFrame) -> DataFrame:
     """Messages per UTC minute of producer time, split by keyed and keyless."""
-    return (dedupe_capture(capture)
+    return (dedupe_capture(capture, [*MESSAGE_KEY, "key", "timestamp"])
             .groupBy(floor_timestamp(F.col("timestamp"), 60).alias("minute_start"))
             .agg(F.count("*").alias("messages"), F.count_if(F.col("key").isNotNull()).alias("keyed"),
                  F.count_if(F.col("key").isNull()).alias("keyless")))
@@ -165,7 +188,7 @@ def volume_per_minute(capture: DataFrame) -> DataFrame:
 
 def distinct_sites_per_day(capture: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct keyed sites per UTC day (HyperLogLog++), with exact message counts."""
-    keyed = dedupe_capture(capture).where(F.col("key").isNotNull())
+    keyed = dedupe_capture(capture, [*MESSAGE_KEY, "key", "timestamp"]).where(F.col("key").isNotNull())
     return (keyed.groupBy(utc_date(F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("key", rsd).alias("sites"), F.count("*").alias("messages")))
 

@@ -113,8 +113,8 @@ def validate(records: DataFrame) -> DataFrame:
     columns = records.columns
     by_id = Window.partitionBy(F.col("row.patient_id"))
     info = row_versions(records, columns).withColumn("_versions", F.count("*").over(by_id))
-    rows = records.select(_fingerprint(columns).alias("row"), *columns)
-    joined = rows.join(info, "row", "left")
+    rows = records.select(_fingerprint(columns).alias("row"))
+    joined = rows.join(info, "row", "left").select("row.*", "copies", "_versions")
 
     age, glucose = F.col("age"), F.col("avg_glucose_level")
     bmi_text = F.col("bmi")
