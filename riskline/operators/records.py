@@ -70,6 +70,28 @@ def with_holdout(df: DataFrame, id_column: str = "patient_id", seed: int = 42,
               .withColumn("holdout", F.col("bucket") >= F.lit(threshold)))
 
 
+def split_train_test(df: DataFrame, holdout_share: float = 0.2, seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Training and hold-out shares.
+
+    With ``key`` the split is the keyed hash bucket, identical in every job
+    and under any partitioning; without it Spark's seeded ``randomSplit`` is
+    used, which is only repeatable for the same input partitioning.
+    """
+    if key is not None:
+        tagged = with_holdout(df, key, seed, threshold=int(round(100 * (1 - holdout_share))))
+        return (tagged.where(~F.col("holdout")).drop("bucket", "holdout"),
+                tagged.where(F.col("holdout")).drop("bucket", "holdout"))
+    train, test = df.randomSplit([1 - holdout_share, holdout_share], seed=seed)
+    return train, test
+
+
+def preview(df: DataFrame, columns: list[str], n: int = 20, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` rows of ``columns``; in a defined order only when ``order_by`` is given."""
+    out = df.select(*columns)
+    return (out.orderBy(*order_by) if order_by else out).limit(n)
+
+
 def _fingerprint(columns: list[str]):
     # Whole-row identity: grouping and joins on a struct treat nulls as equal
     # and normalise NaN, which is what "equal in every column" means here.

@@ -41,3 +41,10 @@ def read_records_csv(spark: SparkSession, path: str, quarantine: str | None = No
         parsed.where(F.col(CORRUPT).isNotNull()).select(*schema.fieldNames(), CORRUPT) \
               .write.mode("overwrite").parquet(quarantine)
     return parsed.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headered CSV; types are inferred (one extra pass) only when no schema is given."""
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

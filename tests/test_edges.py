@@ -189,3 +189,18 @@ def test_row_numbering_covers_every_row_once(spark):
     assert sorted(r["pos"] for r in numbered) == list(range(1, 5001))
     ordered = [(r["k"], r["id"]) for r in sorted(numbered, key=lambda r: r["pos"])]
     assert ordered == sorted(ordered, key=lambda t: (-t[0], t[1]))
+
+
+def test_keyed_split_is_disjoint_complete_and_partition_independent(spark, tables_dir):
+    from riskline.sources.tables import read_patient_records
+    records = read_patient_records(spark, f"{tables_dir}/patient_records.parquet")
+    train, test = rec.split_train_test(records, key="patient_id")
+    assert train.count() + test.count() == records.count()
+    assert train.select("patient_id").intersect(test.select("patient_id")).count() == 0
+    train2, _ = rec.split_train_test(records.repartition(13), key="patient_id")
+    assert train.exceptAll(train2).count() == 0 and train2.exceptAll(train).count() == 0
+
+
+def test_preview_respects_order(spark):
+    df = spark.range(100).withColumn("v", 100 - F.col("id"))
+    assert [r["v"] for r in rec.preview(df, ["v"], n=3, order_by=["v"]).collect()] == [1, 2, 3]
