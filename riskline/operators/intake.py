@@ -102,9 +102,16 @@ def field_health(capture: DataFrame) -> DataFrame:
                        for s in ("valid", "null_value", "absent", "wrong_type")]))
 
 
-def rejection_reasons(capture: DataFrame) -> DataFrame:
-    """Messages the scoring stream cannot score, with the first reason and raw value."""
-    statuses = field_statuses(dedupe_capture(capture, [*MESSAGE_KEY, "value"]))
+def rejection_reasons(capture: DataFrame, keep: list[str] | None = None,
+                      only_rejected: bool = True) -> DataFrame:
+    """Messages the scoring stream cannot score, with the first reason and raw value.
+
+    ``keep`` adds capture columns; with ``only_rejected=False`` every message
+    is returned and ``reason`` is null for scorable ones.
+    """
+    keep = keep or []
+    cols = [*MESSAGE_KEY, *keep]
+    statuses = field_statuses(dedupe_capture(capture, [*cols, "value"]), keep=cols)
     bmi = parse_decimal_text(F.col("bmi"))
     not_utf8 = F.col("value").isNull() | ~F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
     bad_type = F.lit(False)
@@ -114,7 +121,21 @@ def rejection_reasons(capture: DataFrame) -> DataFrame:
                | F.col("hypertension").isNull() | F.col("heart_disease").isNull())
     reason = (F.when(not_utf8, "not_utf8").when(~F.col("is_object"), "not_object")
                .when(bad_type, "bad_type").when(missing, "missing_value"))
-    return statuses.select(*MESSAGE_KEY, "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    out = statuses.select(*cols, "value", reason.alias("reason"))
+    return out.where(F.col("reason").isNotNull()) if only_rejected else out
+
+
+REASONS = ["not_utf8", "not_object", "bad_type", "missing_value"]
+
+
+def rejections_by_site(capture: DataFrame) -> DataFrame:
+    """Per sending site: messages, messages rejected for each reason, and the rejected share."""
+    reasons = rejection_reasons(capture, keep=["key"], only_rejected=False)
+    return (reasons.groupBy(site_column().alias("site"))
+            .agg(F.count("*").alias("messages"),
+                 *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS],
+                 F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+            .withColumn("rejected_share", F.col("rejected") / F.col("messages")))
 
 
 def site_column():

@@ -74,6 +74,20 @@ def evaluate_stroke_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.metrics_table(_holdout_scores(spark, tables_dir))
 
 
+def holdout_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed stroke rate against predicted probability, per probability decile of the hold-out.
+
+    A well calibrated forest has stroke rates that rise with the decile; the
+    class weights push probabilities up, so the rates sit below the decile
+    midpoints.
+    """
+    scores = _holdout_scores(spark, tables_dir)
+    decile = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
+    return (scores.groupBy(decile.alias("decile"))
+            .agg(F.count("*").alias("rows"), F.avg("probability").alias("mean_probability"),
+                 F.avg(F.col("stroke").cast("double")).alias("stroke_rate")))
+
+
 def score_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability and predicted class of every prepared record."""
     art = trained(spark, tables_dir)

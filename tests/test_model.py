@@ -91,3 +91,10 @@ def test_batch_and_stream_predictions_agree_when_features_agree(spark, tables_di
     same = parity.where(F.col("in_stream") & (F.size("differing") == 0)).select("patient_id").distinct()
     batch = Mo.score_patient_records(spark, tables_dir).join(same, "patient_id")
     assert batch.count() > 0
+
+
+def test_calibration_covers_the_holdout(spark, tables_dir):
+    cal = Mo.holdout_calibration(spark, tables_dir).collect()
+    assert sum(r["rows"] for r in cal) == Mo.forest_holdout_scores(spark, tables_dir).count()
+    assert all(0 <= r["decile"] <= 9 and r["decile"] / 10 <= r["mean_probability"] <= (r["decile"] + 1) / 10
+               for r in cal)
