@@ -126,7 +126,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Every record with the sorted list of problems found, and whether it is usable.
+    """Every record with its columns, the sorted list of problems found, and whether it is usable.
 
     Repeats and id conflicts come from two aggregates joined back on the whole
     row; adaptive execution broadcasts the aggregate when it is small and
@@ -162,7 +162,7 @@ def validate(records: DataFrame) -> DataFrame:
     issues = F.array_sort(F.array_compact(F.array(*checks)))
     blocking = F.array(*[F.lit(c) for c in ("age_missing", "glucose_missing", "flag_missing")])
     return joined.select(
-        "patient_id",
+        *columns,
         issues.alias("issues"),
         (F.size(F.array_intersect(issues, blocking)) == 0).alias("ok"),
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from riskline.config import fresh_folder
 from riskline.operators import features as feat
 from riskline.operators import forest as rf
 from riskline.operators import profile, records as rec
@@ -182,8 +183,21 @@ WHERE ("column", normalized) IN (SELECT ("column", normalized) FROM n GROUP BY "
 
 
 def validate_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record's problems and whether the preparation can use it."""
-    return rec.validate(_records(spark, tables_dir))
+    """Every record's problems and whether the preparation can use it.
+
+    The checked records are written once, partitioned by ``ok``: the
+    ``ok=false`` partition is the quarantine table of unusable rows with
+    their issues, and the result is read back from the same folder.
+    """
+    folder = fresh_folder(spark, "validated-records")
+    write_validated(rec.validate(_records(spark, tables_dir)), folder)
+    return spark.read.parquet(folder).select("patient_id", "issues", F.col("ok").cast("boolean").alias("ok"))
+
+
+def write_validated(validated: DataFrame, folder: str) -> str:
+    """Write checked records partitioned by ``ok``; returns the quarantine (``ok=false``) path."""
+    validated.write.mode("overwrite").partitionBy("ok").parquet(folder)
+    return f"{folder.rstrip('/')}/ok=false"
 
 
 def keyed_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
