@@ -1,4 +1,8 @@
-"""Edge cases on small tables built inside the tests."""
+"""Edge cases on small tables built inside the tests.
+
+All records, messages and log rows here are made up for the tests, including
+the deliberately malformed JSON and invalid UTF-8 message values.
+"""
 
 import datetime as dt
 import math
