@@ -88,3 +88,40 @@ def test_malformed_csv_lines_are_set_aside(spark):
     back = read_records_csv(spark, f"{folder}/csv", quarantine=f"{folder}/quarantine")
     assert [r["patient_id"] for r in back.collect()] == [1]
     assert spark.read.parquet(f"{folder}/quarantine").count() == 2
+
+
+def _arrive(df, folder):
+    df.write.mode("append").parquet(folder)
+
+
+def test_running_trend_continues_after_restart(spark, tables_dir):
+    from riskline.sources.tables import read_prediction_log
+    from riskline.streaming.sinks import latest_per_key, read_batches
+    from riskline.streaming.sources import log_stream
+    log = read_prediction_log(spark, f"{tables_dir}/prediction_log.parquet")
+    folder = tempfile.mkdtemp(prefix="riskline-trend-")
+    arrivals, updates, checkpoint = f"{folder}/arrivals", f"{folder}/updates", f"{folder}/checkpoint"
+    late_half = F.col("timestamp") >= F.lit("2026-09-15").cast("timestamp")
+    _arrive(log.where(late_half), arrivals)
+    J.finish(J.run_running_totals(P.trend_totals(log_stream(spark, arrivals)), updates, checkpoint,
+                                  available_now=True))
+    _arrive(log.where(~late_half), arrivals)
+    J.finish(J.run_running_totals(P.trend_totals(log_stream(spark, arrivals)), updates, checkpoint,
+                                  available_now=True))
+    got = latest_per_key(read_batches(spark, updates), ["bucket_start"])
+    from riskline.operators.reports import trend
+    _same(got, trend(log))
+
+
+def test_batches_are_counted_one_by_one(spark, tables_dir):
+    from riskline.streaming.sinks import read_batches
+    from riskline.streaming.sources import capture_stream
+    capture = read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")
+    folder = tempfile.mkdtemp(prefix="riskline-batches-")
+    arrivals = f"{folder}/arrivals"
+    capture.repartition(3).write.parquet(arrivals)
+    messages = P.distinct_messages(capture_stream(spark, arrivals, max_files_per_trigger=1))
+    J.finish(J.run_batch_counts(messages, f"{folder}/results", f"{folder}/checkpoint", available_now=True))
+    counts = read_batches(spark, f"{folder}/results").collect()
+    assert len(counts) == 3
+    assert sum(r["rows"] for r in counts) == I.dedupe_capture(capture).count()
