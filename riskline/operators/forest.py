@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import types as T
+
+
+def as_vector(df: DataFrame, column: str):
+    """The column as an MLlib vector: arrays are converted, vectors kept (sparse stays sparse)."""
+    if isinstance(df.schema[column].dataType, T.ArrayType):
+        return array_to_vector(F.col(column))
+    return F.col(column)
 
 
 def class_counts(df: DataFrame, label: str = "stroke") -> DataFrame:
@@ -40,7 +48,7 @@ def weight_column(df: DataFrame, label: str = "stroke") -> tuple[DataFrame, dict
 def train(rows: DataFrame, label: str = "stroke", features: str = "features",
           weight: str = "weight", trees: int = 100, seed: int = 42) -> RandomForestClassificationModel:
     """Fit a weighted random forest; other settings stay at MLlib's defaults."""
-    data = rows.select(array_to_vector(F.col(features)).alias("features"),
+    data = rows.select(as_vector(rows, features).alias("features"),
                        F.col(label).cast("double").alias("label"), F.col(weight).alias("weight"))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                     numTrees=trees, seed=seed)
@@ -59,9 +67,9 @@ def load_forest(path: str) -> RandomForestClassificationModel:
 
 def score(model: RandomForestClassificationModel, rows: DataFrame, features: str = "features",
           keep: list[str] | None = None) -> DataFrame:
-    """Class-1 probability and predicted class for rows with an array feature column."""
+    """Class-1 probability and predicted class for rows with a vector or array feature column."""
     keep = keep if keep is not None else [c for c in rows.columns if c != features]
-    vec = rows.select(*keep, array_to_vector(F.col(features)).alias("features"))
+    vec = rows.select(*keep, as_vector(rows, features).alias("features"))
     scored = model.setFeaturesCol("features").transform(vec)
     return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("probability"),
                          F.col("prediction"))

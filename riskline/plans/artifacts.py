@@ -50,13 +50,15 @@ def prepare_features(spark: SparkSession, records_path: str, feature_table: str,
     Rows the assembly cannot take (missing age or glucose, missing flags) go
     to the quarantine folder. The fitted state is saved as one pipeline, and
     the feature table (with ``patient_id`` kept for the split) replaces any
-    earlier one.
+    earlier one. Features are stored as MLlib vectors, which are sparse where
+    the one-hot slots are: the label vocabulary, and with it the width,
+    grows with rare spellings in larger data.
     """
     records = read_patient_records(spark, records_path)
     kept, rejected = feat.split_usable(records)
     state = feat.fit_state(kept)
     feat.save_state(state, state_path)
-    table = feat.as_arrays(feat.apply_state(state, kept), ["features"]).select(*FEATURE_TABLE_SCHEMA_ORDER)
+    table = feat.apply_state(state, kept).select(*FEATURE_TABLE_SCHEMA_ORDER)
     write_parquet(table, feature_table)
     write_parquet(rejected, quarantine_path)
     return state

@@ -24,8 +24,8 @@ def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_patient_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model's feature table built from the raw records."""
-    return _feature_table(spark, tables_dir).select(*FEATURE_TABLE_COLUMNS)
+    """The model's feature table built from the raw records, features as arrays."""
+    return feat.as_arrays(_feature_table(spark, tables_dir).select(*FEATURE_TABLE_COLUMNS), ["features"])
 
 
 def fitted_feature_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def fitted_feature_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the cleaned feature table."""
-    table = prepare_patient_features(spark, tables_dir)
+    table = _feature_table(spark, tables_dir).select(*FEATURE_TABLE_COLUMNS)
     return profile.profile_sections(table, NUMERIC, FLAGS, CATEGORIES)
 
 

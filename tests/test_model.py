@@ -56,8 +56,9 @@ def test_training_weights_balance_the_classes(spark, tables_dir):
 
 def test_equal_features_score_equally_and_reload_is_stable(spark, tables_dir):
     art = trained(spark, tables_dir)
+    from pyspark.ml.functions import vector_to_array
     table = spark.read.parquet(art.feature_table).select(
-        "patient_id", "features", F.col("features").cast("string").alias("fkey"))
+        "patient_id", "features", vector_to_array("features").cast("string").alias("fkey"))
     first = rf.score(rf.load_forest(art.forest), table)
     second = rf.score(rf.load_forest(art.forest), table)
     assert first.exceptAll(second).count() == 0
