@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from riskline.functions.keys import holdout_bucket
 from riskline.functions.text import is_missing, normalize_label, parse_decimal_text
@@ -125,18 +125,42 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates()
 
 
+def _row_hash(fields: list[tuple]):
+    # 64-bit hash of a whole row given as (column, type) pairs. Doubles are
+    # normalised first (one NaN, no negative zero) so that rows which group
+    # as equal also hash as equal.
+    parts = []
+    for col, dtype in fields:
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
+            col = F.when(F.isnan(col), F.lit(float("nan"))).otherwise(col + F.lit(0.0))
+        parts.append(col)
+    return F.xxhash64(*parts)
+
+
 def validate(records: DataFrame) -> DataFrame:
     """Every record with its columns, the sorted list of problems found, and whether it is usable.
 
-    Repeats and id conflicts come from two aggregates joined back on the whole
-    row; adaptive execution broadcasts the aggregate when it is small and
-    splits skewed join partitions when one row or id dominates.
+    Repeats and id conflicts come from one aggregate of distinct rows (with
+    the versions per id counted over the aggregated rows) joined back to
+    every record. The join key is a 64-bit hash of the normalised row, so
+    the shuffle and sort work on one long; exact row equality is then
+    checked, so a hash collision cannot pair different rows. Adaptive
+    execution broadcasts the aggregate when it is small and splits skewed
+    join partitions when one row or id dominates.
     """
     columns = records.columns
     by_id = Window.partitionBy(F.col("row.patient_id"))
-    info = row_versions(records, columns).withColumn("_versions", F.count("*").over(by_id))
-    rows = records.select(_fingerprint(columns).alias("row"))
-    joined = rows.join(info, "row", "left").select("row.*", "copies", "_versions")
+    info = (row_versions(records, columns).withColumn("_versions", F.count("*").over(by_id))
+            .select(F.col("row").alias("_vrow"), "copies", "_versions"))
+    types = {f.name: f.dataType for f in records.schema.fields}
+    info = info.select("*", _row_hash([(F.col(f"_vrow.{c}"), types[c]) for c in columns]).alias("_h"))
+    rows = records.select(_fingerprint(columns).alias("row"),
+                          _row_hash([(F.col(c), types[c]) for c in columns]).alias("_h"))
+    # Exact row equality written as "neither smaller nor greater": Spark keeps
+    # it as a join condition instead of adding the 12-field struct to the
+    # join keys, so partitioning and sorting stay on the hash alone.
+    same_row = ~(F.col("row") < F.col("_vrow")) & ~(F.col("row") > F.col("_vrow"))
+    joined = rows.join(info, (rows["_h"] == info["_h"]) & same_row).select("row.*", "copies", "_versions")
 
     age, glucose = F.col("age"), F.col("avg_glucose_level")
     bmi_text = F.col("bmi")
