@@ -14,6 +14,7 @@ from riskline.operators import intake as I
 from riskline.operators import metrics as M
 from riskline.operators import profile
 from riskline.operators.records import to_wire_json, with_holdout
+from riskline.plans import intake as intake_plans
 from riskline.plans.artifacts import prepared, trained
 from riskline.schemas import CATEGORIES, FEATURE_TABLE_COLUMNS, FLAGS, NUMERIC, WIRE_FIELDS
 from riskline.sources.tables import read_patient_records, read_topic_capture, table_path
@@ -247,3 +248,39 @@ b AS (SELECT stroke, CAST(('0x' || substr(md5('42:' || CAST(patient_id AS VARCHA
 SELECT CASE WHEN bucket >= 80 THEN 'holdout' ELSE 'train' END AS side, count(*) AS rows,
   count(*) FILTER (WHERE stroke = 1) AS strokes, count(*) FILTER (WHERE stroke = 1) / count(*) AS stroke_rate
 FROM b GROUP BY 1"""
+
+
+# Message featurization in DuckDB: complete decoded messages with the filled
+# smoking status, encoded and scaled with the state fitted on the records.
+_MESSAGE_CTES_SQL = f"""{_STATE_CTES_SQL},
+m AS (SELECT * FROM ({intake_plans.COMPLETE_NUMERICS_SQL}) WHERE {intake_plans.COMPLETE_WHERE_SQL}),
+x AS (SELECT topic, "partition", "offset", "timestamp", age, hypertension, heart_disease, avg_glucose_level,
+             bmi_num AS bmi, coalesce(smoking_status, 'unknown') AS smoking_status, gender FROM m),
+e AS (SELECT x.*, vs.idx AS si, vg.idx AS gi,
+        list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN 1.0 ELSE 0.0 END) AS se,
+        list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN 1.0 ELSE 0.0 END) AS ge,
+        CASE WHEN coalesce(sa, 0) = 0 THEN 0 ELSE (x.age - ma) / sa END AS za,
+        CASE WHEN coalesce(sg, 0) = 0 THEN 0 ELSE (x.avg_glucose_level - mg) / sg END AS zg,
+        CASE WHEN coalesce(sb, 0) = 0 THEN 0 ELSE (x.bmi - mb) / sb END AS zb, ks.k AS k_s, kg.k AS k_g
+      FROM x LEFT JOIN vs ON x.smoking_status = vs.label LEFT JOIN vg ON x.gender = vg.label, s, ks, kg)"""
+
+FEATURIZE_INTAKE_STREAM_SQL = f"""WITH {_MESSAGE_CTES_SQL}
+SELECT age, hypertension, heart_disease, avg_glucose_level, bmi, smoking_status, gender,
+  CAST(coalesce(si, k_s) AS DOUBLE) AS smoking_status_idx, se AS smoking_status_enc,
+  CAST(coalesce(gi, k_g) AS DOUBLE) AS gender_idx, ge AS gender_enc,
+  [CAST(age AS DOUBLE), avg_glucose_level, bmi] AS num_features, [za, zg, zb] AS scaled_num_features
+FROM e"""
+
+MESSAGE_FEATURE_VECTORS_SQL = f"""WITH {_MESSAGE_CTES_SQL}
+SELECT topic, "partition", "offset",
+  [za, zg, zb, CAST(hypertension AS DOUBLE), CAST(heart_disease AS DOUBLE)] || se || ge AS features
+FROM e WHERE hypertension IS NOT NULL AND heart_disease IS NOT NULL"""
+
+UNSEEN_CATEGORY_COUNTS_SQL = f"""WITH {_MESSAGE_CTES_SQL}
+SELECT 'smoking_status' AS "column", smoking_status AS label, count(*) AS messages FROM e WHERE si IS NULL GROUP BY 2
+UNION ALL SELECT 'gender', gender, count(*) FROM e WHERE gi IS NULL GROUP BY 2"""
+
+GLUCOSE_DRIFT_BY_DAY_SQL = f"""WITH {_MESSAGE_CTES_SQL}
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS messages, avg(age) AS mean_age,
+  avg(avg_glucose_level) AS mean_glucose, avg(bmi) AS mean_bmi, avg(avg_glucose_level) - any_value(mg) AS glucose_shift
+FROM e, s GROUP BY 1"""

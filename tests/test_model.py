@@ -10,7 +10,8 @@ from riskline.plans.artifacts import trained
 from tests.compare import assert_same_rows
 
 SQL_CASES = ["fitted_feature_state", "prepare_patient_features", "profile_clean_records",
-             "holdout_class_balance"]
+             "holdout_class_balance", "message_feature_vectors", "unseen_category_counts",
+             "glucose_drift_by_day"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)

@@ -31,6 +31,12 @@ def test_featurize_stream_equals_batch(spark, tables_dir):
     _same(J.featurize_intake_stream(spark, tables_dir), batch)
 
 
+def test_featurize_stream_matches_sql(spark, tables_dir, duck):
+    from riskline.plans import model as plans_model
+    from tests.compare import assert_same_rows
+    assert_same_rows(J.featurize_intake_stream(spark, tables_dir), duck, plans_model.FEATURIZE_INTAKE_STREAM_SQL)
+
+
 def test_score_stream_equals_batch_scoring(spark, tables_dir):
     art = trained(spark, tables_dir)
     state, forest = feat.load_state(art.state), rf.load_forest(art.forest)
