@@ -284,3 +284,18 @@ GLUCOSE_DRIFT_BY_DAY_SQL = f"""WITH {_MESSAGE_CTES_SQL}
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS messages, avg(age) AS mean_age,
   avg(avg_glucose_level) AS mean_glucose, avg(bmi) AS mean_bmi, avg(avg_glucose_level) - any_value(mg) AS glucose_shift
 FROM e, s GROUP BY 1"""
+
+# Parity in DuckDB. Publishing then decoding returns the coerced wire fields,
+# so for a kept record the stream path differs only where coercion changes a
+# slot: a fractional age is truncated, and a null category becomes 'unknown'
+# (which changes the encoding only when 'unknown' is a fitted label). The
+# stream keeps the record when its parsed BMI is known (glucose and flags of
+# kept records are always present).
+BATCH_STREAM_FEATURE_PARITY_SQL = f"""WITH {_STATE_CTES_SQL}
+SELECT patient_id, (bmi_num IS NOT NULL AND NOT isnan(bmi_num)) AS in_stream,
+  CASE WHEN bmi_num IS NOT NULL AND NOT isnan(bmi_num) THEN list_sort(list_filter([
+      CASE WHEN age <> trunc(age) THEN 'age' END,
+      CASE WHEN gender IS NULL AND 'unknown' IN (SELECT label FROM vg) THEN 'gender' END,
+      CASE WHEN smoking_status IS NULL AND 'unknown' IN (SELECT label FROM vs) THEN 'smoking_status' END],
+    lambda x: x IS NOT NULL)) ELSE [] END AS differing
+FROM f"""

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 SQL_CASES = ["fitted_feature_state", "prepare_patient_features", "profile_clean_records",
              "holdout_class_balance", "message_feature_vectors", "unseen_category_counts",
-             "glucose_drift_by_day"]
+             "glucose_drift_by_day", "batch_stream_feature_parity"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
