@@ -19,9 +19,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (Imputer, OneHotEncoder, StandardScaler, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskline.functions.text import is_missing, parse_decimal_text
+from riskline.operators.reshape import melt
 from riskline.schemas import CATEGORIES, FLAGS, NUMERIC
 
 IDX = [f"{c}_idx" for c in CATEGORIES]
@@ -135,8 +136,6 @@ def category_index(records: DataFrame, columns: list[str] = CATEGORIES) -> DataF
     One grouped count over the stacked label columns, then ranking within
     each column of the aggregated (small) vocabulary.
     """
-    from pyspark.sql import Window
-    from riskline.operators.reshape import melt
     counts = (melt(records, columns).where(F.col("label").isNotNull())
               .groupBy("column", "label").agg(F.count("*").alias("rows")))
     rank = Window.partitionBy("column").orderBy(F.desc("rows"), F.asc("label"))
