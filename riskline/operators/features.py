@@ -15,6 +15,7 @@ unseen label takes index K and encodes as all zeros.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (Imputer, OneHotEncoder, StandardScaler, StringIndexer,
                                 VectorAssembler)
@@ -57,10 +58,19 @@ def feature_pipeline() -> Pipeline:
 
 
 def fit_state(kept: DataFrame) -> PipelineModel:
-    """Fit the feature state on kept rows; fails clearly when BMI has no known value."""
-    if kept.where(~is_missing(F.col("bmi"))).limit(1).count() == 0:
-        raise ValueError("cannot impute bmi: no kept row has a known value")
-    return feature_pipeline().fit(kept)
+    """Fit the feature state on kept rows; fails clearly when BMI has no known value.
+
+    Fitting reads the rows once per stage (imputer, indexers, scaler), so
+    only the seven model inputs are persisted, on memory and disk, for the
+    duration of the fit and released afterwards.
+    """
+    inputs = kept.select(*NUMERIC, *FLAGS, *CATEGORIES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if inputs.where(~is_missing(F.col("bmi"))).limit(1).count() == 0:
+            raise ValueError("cannot impute bmi: no kept row has a known value")
+        return feature_pipeline().fit(inputs)
+    finally:
+        inputs.unpersist()
 
 
 def save_state(state: PipelineModel, path: str) -> None:
