@@ -17,7 +17,7 @@ from riskline.config import run_folder
 from riskline.operators import features as feat
 from riskline.operators import forest as rf
 from riskline.operators.records import with_holdout
-from riskline.sources.tables import read_patient_records, table_path, write_parquet
+from riskline.sources.tables import read_patient_records, spread, table_path, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def prepare_features(spark: SparkSession, records_path: str, feature_table: str,
     the one-hot slots are: the label vocabulary, and with it the width,
     grows with rare spellings in larger data.
     """
-    records = read_patient_records(spark, records_path)
+    records = spread(read_patient_records(spark, records_path))
     kept, rejected = feat.split_usable(records)
     state = feat.fit_state(kept)
     feat.save_state(state, state_path)

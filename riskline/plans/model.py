@@ -21,7 +21,7 @@ from riskline.operators.reshape import melt
 from riskline.plans import intake as intake_plans
 from riskline.plans.artifacts import prepared, trained
 from riskline.schemas import CATEGORIES, FEATURE_TABLE_COLUMNS, FLAGS, NUMERIC, WIRE_FIELDS
-from riskline.sources.tables import read_patient_records, read_topic_capture, table_path
+from riskline.sources.tables import read_patient_records, read_topic_capture, spread, table_path
 
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def batch_stream_feature_parity(spark: SparkSession, tables_dir: str) -> DataFra
     join is needed to pair the two results.
     """
     state = feat.load_state(prepared(spark, tables_dir).state)
-    records = read_patient_records(spark, table_path(tables_dir, "patient_records"))
+    records = spread(read_patient_records(spark, table_path(tables_dir, "patient_records")))
     return feature_parity(state, records)
 
 
