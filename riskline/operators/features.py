@@ -117,8 +117,7 @@ def state_table(spark: SparkSession, state: PipelineModel) -> DataFrame:
     it is read from the fitted stages and turned into a DataFrame.
     """
     imputer, indexer, _, _, scaler, _ = _stages(state)
-    surrogate = imputer.surrogateDF.first()[_FILLED_BMI] if _FILLED_BMI in imputer.surrogateDF.columns \
-        else imputer.surrogateDF.first()["bmi"]
+    surrogate = imputer.surrogateDF.first()["bmi"]
     rows = [("impute_mean", "bmi", "", float(surrogate))]
     for i, c in enumerate(NUMERIC):
         rows.append(("scale_mean", c, "", float(scaler.mean[i])))
