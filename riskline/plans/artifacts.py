@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession, functions as F
@@ -36,6 +37,9 @@ class Artifacts:
 
 
 _REGISTRY: dict = {}
+# Jobs of one application may be started from several threads; fitting and
+# saving the shared artefacts must happen once.
+_LOCK = threading.RLock()
 
 
 def _root(spark: SparkSession, tables_dir: str) -> str:
@@ -85,20 +89,22 @@ def train_forest(spark: SparkSession, feature_table: str, forest_path: str, seed
 def prepared(spark: SparkSession, tables_dir: str) -> Artifacts:
     """The feature table and state for ``tables_dir``, prepared once per application."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    art = _REGISTRY.get(key)
-    if art is None:
-        root = _root(spark, tables_dir)
-        art = Artifacts(root=root, feature_table=f"{root}/feature_table", state=f"{root}/feature_state",
-                        quarantine=f"{root}/quarantine", forest=f"{root}/forest")
-        prepare_features(spark, table_path(tables_dir, "patient_records"), art.feature_table,
-                         art.state, art.quarantine)
-        _REGISTRY[key] = art
-    return art
+    with _LOCK:
+        art = _REGISTRY.get(key)
+        if art is None:
+            root = _root(spark, tables_dir)
+            art = Artifacts(root=root, feature_table=f"{root}/feature_table", state=f"{root}/feature_state",
+                            quarantine=f"{root}/quarantine", forest=f"{root}/forest")
+            prepare_features(spark, table_path(tables_dir, "patient_records"), art.feature_table,
+                             art.state, art.quarantine)
+            _REGISTRY[key] = art
+        return art
 
 
 def trained(spark: SparkSession, tables_dir: str) -> Artifacts:
     """Prepared artefacts plus the saved forest, trained once per application."""
     art = prepared(spark, tables_dir)
-    if art.class_rows is None:
-        art.class_rows = train_forest(spark, art.feature_table, art.forest)
+    with _LOCK:
+        if art.class_rows is None:
+            art.class_rows = train_forest(spark, art.feature_table, art.forest)
     return art
