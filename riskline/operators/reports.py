@@ -74,7 +74,7 @@ def latest(rows: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", *PREDICTION_LOG_COLUMNS)
 
 
-def newest_first(log: DataFrame, spark=None) -> DataFrame:
+def newest_first(log: DataFrame) -> DataFrame:
     """The whole log numbered from newest to oldest."""
     numbered = number_rows(log, newest_order(), "position")
     return numbered.select("position", *PREDICTION_LOG_COLUMNS)

@@ -35,3 +35,18 @@ def test_matches_sql(spark, tables_dir, duck, job, sql, columns):
 @pytest.mark.parametrize("job,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql, columns):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql, columns)
+
+
+def test_validation_writes_unusable_rows_to_quarantine(spark, odd_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from riskline.operators import records as rec
+    from riskline.sources.tables import read_patient_records
+    validated = rec.validate(read_patient_records(spark, f"{odd_dir}/patient_records.parquet"))
+    folder = tempfile.mkdtemp(prefix="riskline-validated-")
+    quarantine = R.write_validated(validated, folder)
+    held = spark.read.parquet(quarantine)
+    assert held.count() == validated.where(~F.col("ok")).count() > 0
+    assert "issues" in held.columns and "patient_id" in held.columns
