@@ -8,6 +8,7 @@ into invalid UTF-8.
 import datetime as dt
 import json
 import math
+import re
 
 from hypothesis import HealthCheck, given, settings, strategies as st
 
@@ -86,3 +87,57 @@ def test_decoder_matches_reference(spark, batch):
         got = decoded[i]
         for f in FIELDS:
             assert _same(got[f], expected[f]), (v, f, got[f], expected[f])
+
+
+def reference_status(value, field):
+    """valid, null_value, absent or wrong_type; None when the value is not a UTF-8 JSON object."""
+    try:
+        obj = json.loads(value.decode("utf-8"))
+    except (AttributeError, UnicodeDecodeError, ValueError):
+        return None
+    if not isinstance(obj, dict):
+        return None
+    if field not in obj:
+        return "absent"
+    if obj[field] is None:
+        return "null_value"
+    return "valid" if reference_decode(value)[field] is not None else "wrong_type"
+
+
+def reference_reason(value):
+    if value is None:
+        return "not_utf8"
+    try:
+        value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    if reference_status(value, "age") is None:
+        return "not_object"
+    if any(reference_status(value, f) == "wrong_type" for f in FIELDS):
+        return "bad_type"
+    d = reference_decode(value)
+    bmi = d["bmi"]
+    parsed = None
+    if bmi is not None and bmi != "N/A":
+        core = bmi.strip(" ")
+        if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?", core):
+            parsed = float(core)
+        elif core == "NaN":
+            parsed = float("nan")
+    missing = (d["age"] is None or d["avg_glucose_level"] is None or math.isnan(d["avg_glucose_level"])
+               or parsed is None or math.isnan(parsed) or d["hypertension"] is None or d["heart_disease"] is None)
+    return "missing_value" if missing else None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(messages)
+def test_field_status_and_reasons_match_reference(spark, batch):
+    ts = dt.datetime(2026, 9, 1)
+    rows = [(None, v, "risk-intake", 0, i, ts, 0) for i, v in enumerate(batch)]
+    capture = spark.createDataFrame(rows, TOPIC_ROWS)
+    statuses = {r["offset"]: r for r in I.field_statuses(capture).collect()}
+    reasons = {r["offset"]: r["reason"] for r in I.rejection_reasons(capture).collect()}
+    for i, v in enumerate(batch):
+        for f in FIELDS:
+            assert statuses[i][f"{f}__status"] == reference_status(v, f), (v, f)
+        assert reasons.get(i) == reference_reason(v), v
