@@ -190,8 +190,9 @@ def validate_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     their issues, and the result is read back from the same folder.
     """
     folder = fresh_folder(spark, "validated-records")
-    write_validated(rec.validate(_records(spark, tables_dir)), folder)
-    return spark.read.parquet(folder).select("patient_id", "issues", F.col("ok").cast("boolean").alias("ok"))
+    validated = rec.validate(_records(spark, tables_dir))
+    write_validated(validated, folder)
+    return spark.read.schema(validated.schema).parquet(folder).select("patient_id", "issues", "ok")
 
 
 def write_validated(validated: DataFrame, folder: str) -> str:
