@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from riskline.functions.keys import holdout_bucket
 from riskline.functions.text import is_missing, normalize_label, parse_decimal_text
@@ -141,16 +141,18 @@ def validate(records: DataFrame) -> DataFrame:
     """Every record with its columns, the sorted list of problems found, and whether it is usable.
 
     Repeats and id conflicts come from one aggregate of distinct rows (with
-    the versions per id counted over the aggregated rows) joined back to
-    every record. The join key is a 64-bit hash of the normalised row, so
+    the versions per id counted from it) joined back to every record. The join key is a 64-bit hash of the normalised row, so
     the shuffle and sort work on one long; exact row equality is then
     checked, so a hash collision cannot pair different rows. Adaptive
     execution broadcasts the aggregate when it is small and splits skewed
     join partitions when one row or id dominates.
     """
     columns = records.columns
-    by_id = Window.partitionBy(F.col("row.patient_id"))
-    info = (row_versions(records, columns).withColumn("_versions", F.count("*").over(by_id))
+    versions = row_versions(records, columns)
+    # Versions per id as a grouped count (combined map-side, so an id with
+    # very many versions never gathers them in one task), joined back on the id.
+    per_id = versions.groupBy(F.col("row.patient_id").alias("_pid")).agg(F.count("*").alias("_versions"))
+    info = (versions.join(per_id, F.col("row.patient_id").eqNullSafe(F.col("_pid")))
             .select(F.col("row").alias("_vrow"), "copies", "_versions"))
     types = {f.name: f.dataType for f in records.schema.fields}
     info = info.select("*", _row_hash([(F.col(f"_vrow.{c}"), types[c]) for c in columns]).alias("_h"))
