@@ -208,3 +208,21 @@ def test_keyed_split_is_disjoint_complete_and_partition_independent(spark, table
 def test_preview_respects_order(spark):
     df = spark.range(100).withColumn("v", 100 - F.col("id"))
     assert [r["v"] for r in rec.preview(df, ["v"], n=3, order_by=["v"]).collect()] == [1, 2, 3]
+
+
+def test_null_flag_is_featurized_but_not_scored(spark, tables_dir):
+    from riskline.operators import forest as rf_ops
+    from riskline.plans.artifacts import trained
+    from riskline.streaming import pipelines as P
+    art = trained(spark, tables_dir)
+    state, forest = feat.load_state(art.state), rf_ops.load_forest(art.forest)
+    messages = _messages(spark, [
+        b'{"age": 70, "hypertension": null, "heart_disease": 0, "avg_glucose_level": 210.5, "bmi": "31.0", '
+        b'"smoking_status": "smokes", "gender": "Male"}',
+        b'{"age": 70, "hypertension": 1, "heart_disease": 0, "avg_glucose_level": 210.5, "bmi": "31.0", '
+        b'"smoking_status": null, "gender": "Male"}'])
+    featurized = P.featurize(messages, state).orderBy("offset").collect()
+    assert [r["offset"] for r in featurized] == [0, 1]
+    assert featurized[0]["hypertension"] is None and featurized[1]["smoking_status"] == "unknown"
+    scored = P.score(messages, state, forest).collect()
+    assert [r["offset"] for r in scored] == [1]
