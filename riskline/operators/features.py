@@ -38,10 +38,10 @@ def usable():
 
 
 def split_usable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records with parsed BMI, split into kept rows and rows to quarantine."""
-    parsed = records.withColumn("bmi", parse_decimal_text(F.col("bmi")))
+    """Kept rows (with BMI parsed) and the raw rows to quarantine."""
     ok = usable()
-    return parsed.where(ok), parsed.where(~ok)
+    kept = records.where(ok).withColumn("bmi", parse_decimal_text(F.col("bmi")))
+    return kept, records.where(~F.coalesce(ok, F.lit(False)))
 
 
 def feature_pipeline() -> Pipeline:
