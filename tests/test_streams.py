@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from riskline.operators import features as feat
@@ -23,7 +25,18 @@ def _same(a, b):
     assert b.exceptAll(a).count() == 0
 
 
-def test_featurize_stream_equals_batch(spark, tables_dir):
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_dir(request, tables_dir, odd_dir):
+    return tables_dir if request.param == "sf0.01" else odd_dir
+
+
+@pytest.fixture
+def any_duck(any_dir, tables_dir, duck, duck_odd):
+    return duck if any_dir == tables_dir else duck_odd
+
+
+def test_featurize_stream_equals_batch(spark, any_dir):
+    tables_dir = any_dir
     art = prepared(spark, tables_dir)
     state = feat.load_state(art.state)
     capture = read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")
@@ -31,13 +44,14 @@ def test_featurize_stream_equals_batch(spark, tables_dir):
     _same(J.featurize_intake_stream(spark, tables_dir), batch)
 
 
-def test_featurize_stream_matches_sql(spark, tables_dir, duck):
+def test_featurize_stream_matches_sql(spark, any_dir, any_duck):
     from riskline.plans import model as plans_model
     from tests.compare import assert_same_rows
-    assert_same_rows(J.featurize_intake_stream(spark, tables_dir), duck, plans_model.FEATURIZE_INTAKE_STREAM_SQL)
+    assert_same_rows(J.featurize_intake_stream(spark, any_dir), any_duck, plans_model.FEATURIZE_INTAKE_STREAM_SQL)
 
 
-def test_score_stream_equals_batch_scoring(spark, tables_dir):
+def test_score_stream_equals_batch_scoring(spark, any_dir):
+    tables_dir = any_dir
     art = trained(spark, tables_dir)
     state, forest = feat.load_state(art.state), rf.load_forest(art.forest)
     capture = read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")
@@ -47,7 +61,8 @@ def test_score_stream_equals_batch_scoring(spark, tables_dir):
     assert stream.where(F.col("timestamp").isNull()).count() == 0
 
 
-def test_batch_counts_add_up_to_distinct_messages(spark, tables_dir):
+def test_batch_counts_add_up_to_distinct_messages(spark, any_dir):
+    tables_dir = any_dir
     counts = J.count_intake_batches(spark, tables_dir).collect()
     capture = read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")
     assert sum(r["rows"] for r in counts) == I.dedupe_capture(capture).count()
@@ -55,7 +70,8 @@ def test_batch_counts_add_up_to_distinct_messages(spark, tables_dir):
     assert len({r["batch_id"] for r in counts}) == len(counts)
 
 
-def test_running_totals_equal_batch_reports(spark, tables_dir):
+def test_running_totals_equal_batch_reports(spark, any_dir):
+    tables_dir = any_dir
     _same(J.risk_trend_stream(spark, tables_dir), plans_log.risk_trend(spark, tables_dir))
     _same(J.intake_volume_per_minute(spark, tables_dir),
           plans_intake.intake_volume_per_minute_batch(spark, tables_dir))
