@@ -147,3 +147,33 @@ def test_batches_are_counted_one_by_one(spark, tables_dir):
     counts = read_batches(spark, f"{folder}/results").collect()
     assert len(counts) == 3
     assert sum(r["rows"] for r in counts) == I.dedupe_capture(capture).count()
+
+
+def test_interval_state_dedupe_equals_key_dedupe(spark, any_dir):
+    state = feat.load_state(prepared(spark, any_dir).state)
+    folder = tempfile.mkdtemp(prefix="riskline-intervals-")
+    capture = read_topic_capture(spark, f"{any_dir}/intake_messages.parquet")
+    arrivals = f"{folder}/arrivals"
+    # Two overlapping arrivals: the second repeats part of the first.
+    capture.where(F.col("offset") % 3 != 0).write.parquet(arrivals)
+    from riskline.streaming.sources import capture_stream
+    stream = P.featurize(capture_stream(spark, arrivals), state, dedupe="intervals")
+    q = J.run_featurize(stream, f"{folder}/out", f"{folder}/ck", available_now=True)
+    J.finish(q)
+    capture.where(F.col("offset") % 2 == 0).write.mode("append").parquet(arrivals)
+    stream = P.featurize(capture_stream(spark, arrivals), state, dedupe="intervals")
+    J.finish(J.run_featurize(stream, f"{folder}/out", f"{folder}/ck", available_now=True))
+    got = J.read_featurized(spark, f"{folder}/out")
+    expected = P.featurize(capture.where((F.col("offset") % 3 != 0) | (F.col("offset") % 2 == 0)), state)
+    _same(got, expected.select(*P.FEATURIZED_COLUMNS))
+
+
+def test_interval_merge_and_cover():
+    import numpy as np
+
+    from riskline.streaming.offsets import covered, merge
+    lows, highs = merge(np.array([], dtype=np.int64), np.array([], dtype=np.int64), np.array([5, 3, 4, 9, 10, 1]))
+    assert lows.tolist() == [1, 3, 9] and highs.tolist() == [1, 5, 10]
+    lows, highs = merge(lows, highs, np.array([2, 6, 7, 8]))
+    assert lows.tolist() == [1] and highs.tolist() == [10]
+    assert covered(np.array([0, 1, 10, 11]), lows, highs).tolist() == [False, True, True, False]
