@@ -211,8 +211,8 @@ SELECT [CASE WHEN coalesce(sa, 0) = 0 THEN 0 ELSE (age - ma) / sa END,
         CASE WHEN coalesce(sg, 0) = 0 THEN 0 ELSE (avg_glucose_level - mg) / sg END,
         CASE WHEN coalesce(sb, 0) = 0 THEN 0 ELSE (bmi_f - mb) / sb END,
         CAST(hypertension AS DOUBLE), CAST(heart_disease AS DOUBLE)]
-       || list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN 1.0 ELSE 0.0 END)
-       || list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN 1.0 ELSE 0.0 END) AS features,
+       || list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END)
+       || list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS features,
   stroke, age, hypertension, heart_disease, avg_glucose_level, bmi_f AS bmi, smoking_status, gender
 FROM f LEFT JOIN vs ON f.smoking_status = vs.label LEFT JOIN vg ON f.gender = vg.label, s, ks, kg"""
 
@@ -255,8 +255,8 @@ m AS (SELECT * FROM ({intake_plans.COMPLETE_NUMERICS_SQL}) WHERE {intake_plans.C
 x AS (SELECT topic, "partition", "offset", "timestamp", age, hypertension, heart_disease, avg_glucose_level,
              bmi_num AS bmi, coalesce(smoking_status, 'unknown') AS smoking_status, gender FROM m),
 e AS (SELECT x.*, vs.idx AS si, vg.idx AS gi,
-        list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN 1.0 ELSE 0.0 END) AS se,
-        list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN 1.0 ELSE 0.0 END) AS ge,
+        list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS se,
+        list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS ge,
         CASE WHEN coalesce(sa, 0) = 0 THEN 0 ELSE (x.age - ma) / sa END AS za,
         CASE WHEN coalesce(sg, 0) = 0 THEN 0 ELSE (x.avg_glucose_level - mg) / sg END AS zg,
         CASE WHEN coalesce(sb, 0) = 0 THEN 0 ELSE (x.bmi - mb) / sb END AS zb, ks.k AS k_s, kg.k AS k_g

@@ -247,8 +247,8 @@ ONE_HOT_CATEGORIES_SQL = """WITH vs AS (SELECT smoking_status AS label, row_numb
 vg AS (SELECT gender AS label, row_number() OVER (ORDER BY count(*) DESC, gender COLLATE "C") - 1 AS idx
        FROM patient_records WHERE gender IS NOT NULL GROUP BY gender),
 ks AS (SELECT count(*) AS k FROM vs), kg AS (SELECT count(*) AS k FROM vg)
-SELECT patient_id, list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN 1.0 ELSE 0.0 END) AS smoking_status_enc,
-  list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN 1.0 ELSE 0.0 END) AS gender_enc
+SELECT patient_id, list_transform(range(ks.k), lambda i: CASE WHEN i = vs.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS smoking_status_enc,
+  list_transform(range(kg.k), lambda i: CASE WHEN i = vg.idx THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS gender_enc
 FROM patient_records r LEFT JOIN vs ON r.smoking_status = vs.label LEFT JOIN vg ON r.gender = vg.label, ks, kg"""
 
 
