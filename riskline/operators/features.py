@@ -57,20 +57,24 @@ def feature_pipeline() -> Pipeline:
     ])
 
 
-def fit_state(kept: DataFrame) -> PipelineModel:
+def fit_state(kept: DataFrame, persist: bool = True) -> PipelineModel:
     """Fit the feature state on kept rows; fails clearly when BMI has no known value.
 
-    Fitting reads the rows once per stage (imputer, indexers, scaler), so
-    only the seven model inputs are persisted, on memory and disk, for the
-    duration of the fit and released afterwards.
+    Fitting reads the rows once per stage (imputer, indexers, scaler). With
+    ``persist`` only the seven model inputs are persisted, on memory and
+    disk, for the duration of the fit; pass ``persist=False`` when the caller
+    has already persisted the rows.
     """
-    inputs = kept.select(*NUMERIC, *FLAGS, *CATEGORIES).persist(StorageLevel.MEMORY_AND_DISK)
+    inputs = kept.select(*NUMERIC, *FLAGS, *CATEGORIES)
+    if persist:
+        inputs = inputs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if inputs.where(~is_missing(F.col("bmi"))).limit(1).count() == 0:
             raise ValueError("cannot impute bmi: no kept row has a known value")
         return feature_pipeline().fit(inputs)
     finally:
-        inputs.unpersist()
+        if persist:
+            inputs.unpersist()
 
 
 def save_state(state: PipelineModel, path: str) -> None:

@@ -12,12 +12,14 @@ import logging
 import threading
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession, functions as F
 
 from riskline.config import run_folder
 from riskline.operators import features as feat
 from riskline.operators import forest as rf
 from riskline.operators.records import with_holdout
+from riskline.schemas import CATEGORIES, FLAGS, NUMERIC
 from riskline.sources.tables import read_patient_records, spread, table_path, write_parquet
 
 log = logging.getLogger(__name__)
@@ -60,10 +62,17 @@ def prepare_features(spark: SparkSession, records_path: str, feature_table: str,
     """
     records = spread(read_patient_records(spark, records_path))
     kept, rejected = feat.split_usable(records)
-    state = feat.fit_state(kept)
-    feat.save_state(state, state_path)
-    table = feat.apply_state(state, kept).select(*FEATURE_TABLE_SCHEMA_ORDER)
-    write_parquet(table, feature_table)
+    # The fit passes and the final transform all read the kept rows: persist
+    # the nine columns they need once, for the duration of the job.
+    kept = kept.select("patient_id", "stroke", *NUMERIC, *FLAGS, *CATEGORIES) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        state = feat.fit_state(kept, persist=False)
+        feat.save_state(state, state_path)
+        table = feat.apply_state(state, kept).select(*FEATURE_TABLE_SCHEMA_ORDER)
+        write_parquet(table, feature_table)
+    finally:
+        kept.unpersist()
     write_parquet(rejected, quarantine_path)
     return state
 
