@@ -100,3 +100,23 @@ def test_calibration_covers_the_holdout(spark, tables_dir):
     assert sum(r["rows"] for r in cal) == Mo.forest_holdout_scores(spark, tables_dir).count()
     assert all(0 <= r["decile"] <= 9 and r["decile"] / 10 <= r["mean_probability"] <= (r["decile"] + 1) / 10
                for r in cal)
+
+
+def test_metrics_equal_mllib_evaluator(spark, tables_dir):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from riskline.operators import metrics as M
+    scores = Mo.forest_holdout_scores(spark, tables_dir).withColumn("label", F.col("stroke").cast("double"))
+    ours = {r["metric"]: r["value"] for r in M.metrics_table(scores).collect()}
+
+    def mllib(metric, label=None):
+        ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
+        if label is not None:
+            ev = ev.setMetricLabel(label)
+        return ev.evaluate(scores)
+
+    assert ours["Accuracy"] == pytest.approx(mllib("accuracy"))
+    assert ours["Precision"] == pytest.approx(mllib("precisionByLabel", 1.0))
+    assert ours["Recall"] == pytest.approx(mllib("recallByLabel", 1.0))
+    assert ours["Specificity"] == pytest.approx(mllib("recallByLabel", 0.0))
+    assert ours["F1-score"] == pytest.approx(mllib("f1"))
