@@ -106,7 +106,8 @@ def test_metrics_equal_mllib_evaluator(spark, tables_dir):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
     from riskline.operators import metrics as M
-    scores = Mo.forest_holdout_scores(spark, tables_dir).withColumn("label", F.col("stroke").cast("double"))
+    scores = Mo.forest_holdout_scores(spark, tables_dir).select(
+        "stroke", "prediction", F.col("stroke").cast("double").alias("label"))
     ours = {r["metric"]: r["value"] for r in M.metrics_table(scores).collect()}
 
     def mllib(metric, label=None):
