@@ -37,7 +37,7 @@ def parse_once(df: DataFrame, **parsed) -> DataFrame:
 
     The results pass through a one-row generator. Filters on them then stay
     above it: without it the optimizer pushes a filter below the projection
-    and copies the JSON parse into the filter once per reference.
+    and copies the JSON parse into the filter once per use.
     """
     packed = F.array(F.struct(*[expr.alias(name) for name, expr in parsed.items()]))
     return df.select("*", F.inline(packed))
@@ -214,13 +214,13 @@ def distinct_sites_per_day(capture: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("key", rsd).alias("sites"), F.count("*").alias("messages")))
 
 
-def daily_numeric_means(capture: DataFrame, glucose_reference: float) -> DataFrame:
-    """Daily means of complete message numerics; glucose compared to a reference mean."""
+def daily_numeric_means(capture: DataFrame, training_glucose_mean: float) -> DataFrame:
+    """Daily means of complete message numerics; glucose compared to the training mean."""
     rows = complete_numerics(decode_capture(capture, keep=["timestamp"]))
     return (rows.groupBy(utc_date(F.col("timestamp")).alias("day"))
             .agg(F.count("*").alias("messages"), F.avg("age").alias("mean_age"),
                  F.avg("avg_glucose_level").alias("mean_glucose"), F.avg("bmi").alias("mean_bmi"))
-            .withColumn("glucose_shift", F.col("mean_glucose") - F.lit(glucose_reference)))
+            .withColumn("glucose_shift", F.col("mean_glucose") - F.lit(training_glucose_mean)))
 
 
 def is_object_column():

@@ -19,7 +19,7 @@ FIELDS = ["age", "hypertension", "heart_disease", "avg_glucose_level", "bmi", "s
 INTS = {"age", "hypertension", "heart_disease"}
 
 
-def reference_decode(value):
+def python_decode(value):
     """The decoding rules written out in Python."""
     empty = {f: None for f in FIELDS}
     if value is None:
@@ -78,18 +78,18 @@ def _same(a, b):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(messages)
-def test_decoder_matches_reference(spark, batch):
+def test_decoder_matches_plain_python(spark, batch):
     ts = dt.datetime(2026, 9, 1)
     rows = [(None, v, "risk-intake", 0, i, ts, 0) for i, v in enumerate(batch)]
     decoded = {r["offset"]: r for r in I.decode(spark.createDataFrame(rows, TOPIC_ROWS)).collect()}
     for i, v in enumerate(batch):
-        expected = reference_decode(v)
+        expected = python_decode(v)
         got = decoded[i]
         for f in FIELDS:
             assert _same(got[f], expected[f]), (v, f, got[f], expected[f])
 
 
-def reference_status(value, field):
+def python_status(value, field):
     """valid, null_value, absent or wrong_type; None when the value is not a UTF-8 JSON object."""
     try:
         obj = json.loads(value.decode("utf-8"))
@@ -101,21 +101,21 @@ def reference_status(value, field):
         return "absent"
     if obj[field] is None:
         return "null_value"
-    return "valid" if reference_decode(value)[field] is not None else "wrong_type"
+    return "valid" if python_decode(value)[field] is not None else "wrong_type"
 
 
-def reference_reason(value):
+def python_reason(value):
     if value is None:
         return "not_utf8"
     try:
         value.decode("utf-8")
     except UnicodeDecodeError:
         return "not_utf8"
-    if reference_status(value, "age") is None:
+    if python_status(value, "age") is None:
         return "not_object"
-    if any(reference_status(value, f) == "wrong_type" for f in FIELDS):
+    if any(python_status(value, f) == "wrong_type" for f in FIELDS):
         return "bad_type"
-    d = reference_decode(value)
+    d = python_decode(value)
     bmi = d["bmi"]
     parsed = None
     if bmi is not None and bmi != "N/A":
@@ -131,7 +131,7 @@ def reference_reason(value):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(messages)
-def test_field_status_and_reasons_match_reference(spark, batch):
+def test_field_status_and_reasons_match_plain_python(spark, batch):
     ts = dt.datetime(2026, 9, 1)
     rows = [(None, v, "risk-intake", 0, i, ts, 0) for i, v in enumerate(batch)]
     capture = spark.createDataFrame(rows, TOPIC_ROWS)
@@ -139,5 +139,5 @@ def test_field_status_and_reasons_match_reference(spark, batch):
     reasons = {r["offset"]: r["reason"] for r in I.rejection_reasons(capture).collect()}
     for i, v in enumerate(batch):
         for f in FIELDS:
-            assert statuses[i][f"{f}__status"] == reference_status(v, f), (v, f)
-        assert reasons.get(i) == reference_reason(v), v
+            assert statuses[i][f"{f}__status"] == python_status(v, f), (v, f)
+        assert reasons.get(i) == python_reason(v), v

@@ -11,7 +11,7 @@ from riskline.functions.text import normalize_label, parse_decimal_text
 DECIMAL = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def reference_parse(text):
+def python_parse(text):
     if text is None or text == "N/A":
         return None
     core = text.strip(" ")
@@ -20,7 +20,7 @@ def reference_parse(text):
     return float("nan") if core == "NaN" else None
 
 
-def reference_normalize(label):
+def python_normalize(label):
     return re.sub(r"[ \t\n\x0b\f\r]+", " ", label.strip(" \t\n\x0b\f\r")).lower()
 
 
@@ -41,17 +41,17 @@ def _eq(a, b):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.one_of(st.none(), numeric_like), min_size=1, max_size=80))
-def test_bmi_parse_matches_reference(spark, texts):
+def test_bmi_parse_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["v"] for r in df.select("i", parse_decimal_text(F.col("t")).alias("v")).collect()}
     for i, t in enumerate(texts):
-        assert _eq(got[i], reference_parse(t)), (t, got[i])
+        assert _eq(got[i], python_parse(t)), (t, got[i])
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(labels, min_size=1, max_size=80))
-def test_label_normalisation_matches_reference(spark, values):
+def test_label_normalisation_matches_plain_python(spark, values):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(values)], "i int, t string")
     got = {r["i"]: r["n"] for r in df.select("i", normalize_label(F.col("t")).alias("n")).collect()}
     for i, t in enumerate(values):
-        assert got[i] == reference_normalize(t), (t, got[i])
+        assert got[i] == python_normalize(t), (t, got[i])
