@@ -177,3 +177,18 @@ def test_interval_merge_and_cover():
     lows, highs = merge(lows, highs, np.array([2, 6, 7, 8]))
     assert lows.tolist() == [1] and highs.tolist() == [10]
     assert covered(np.array([0, 1, 10, 11]), lows, highs).tolist() == [False, True, True, False]
+
+
+def test_reports_run_on_the_live_store(spark, tables_dir):
+    from riskline.operators import reports as R
+    from riskline.schemas import PREDICTION_LOG_COLUMNS
+    from riskline.streaming.sources import capture_stream
+    art = trained(spark, tables_dir)
+    folder = tempfile.mkdtemp(prefix="riskline-store-")
+    capture = read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")
+    capture.write.parquet(f"{folder}/arrivals")
+    store = J.score_into(spark, capture_stream(spark, f"{folder}/arrivals"), art.state, art.forest, folder)
+    log = J.store_as_log(spark, store)
+    assert log.columns == PREDICTION_LOG_COLUMNS
+    kpi = R.kpis(R.cohort(log)).first()
+    assert kpi["predictions"] == R.cohort(log).count() > 0
