@@ -54,3 +54,15 @@ def test_newest_first_has_no_single_partition_window(spark, tables_dir):
     df = plans_log.predictions_newest_first(spark, tables_dir)
     assert "SinglePartition" not in _plan(df.select("position"))
     assert df.agg(F.countDistinct("position")).first()[0] == df.count()
+
+
+def test_featurizing_stream_parses_once(spark, tables_dir):
+    from riskline.operators import features as feat
+    from riskline.plans.artifacts import prepared
+    from riskline.streaming import pipelines as P
+    from riskline.streaming.sources import capture_stream
+    state = feat.load_state(prepared(spark, tables_dir).state)
+    stream = P.featurize(capture_stream(spark, tables_dir, pattern="intake_messages.parquet"), state)
+    plan = stream._jdf.queryExecution().logical().toString()
+    assert "Generate inline" in plan
+    assert stream.isStreaming
