@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm.exact_dedup import exact_duplicates
+from riskline.llm.language import fit_languages, languages
 from riskline.llm.mixing import fair_schedule
 from riskline.llm.packing import pack_documents
+from riskline.llm.quality import assess_quality
 from riskline.llm.sharding import assign_shards
 from riskline.llm.simhash import near_duplicates
 from riskline.llm.tables import read_documents
+from riskline.llm.toxicity import fit_toxicity, toxicity
+
+
+def _held_out(doc_id: Column) -> Column:
+    """True for the fifth of all documents, by hashed id, that no model learns from; documents without id are in it."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
 def exact_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +62,33 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         pack_documents(read_documents(spark, tables_dir), length=2048, with_ids=False)
         .withColumnRenamed("id", "doc_id")
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document, and whether it passes the text rules and its language's perplexity band."""
+    return (
+        assess_quality(read_documents(spark, tables_dir), carry=["doc_id"])
+        .select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                "base_failed", "kept", "bits", "lower", "upper")
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled ones that are not held out."""
+    docs = read_documents(spark, tables_dir).withColumn("held_out", _held_out(F.col("doc_id")))
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    learned = docs.where(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id")
+    return (
+        docs.select("doc_id", "held_out", toxicity(F.col("text"), fit_toxicity(learned)).alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages of every document, learned from the language column of those that are not held out."""
+    docs = read_documents(spark, tables_dir).withColumn("held_out", _held_out(F.col("doc_id")))
+    model = fit_languages(docs.where(~F.col("held_out")))
+    return (
+        docs.select("doc_id", "held_out", languages(F.col("text"), model).alias("found"))
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
+    )
