@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from riskline.llm.exact_dedup import exact_duplicates
 from riskline.llm.language import fit_languages, languages
+from riskline.llm.line_dedup import repeated_lines
 from riskline.llm.mixing import fair_schedule
 from riskline.llm.packing import pack_documents
+from riskline.llm.privacy import KINDS, find_personal_data
 from riskline.llm.quality import assess_quality
 from riskline.llm.sharding import assign_shards
 from riskline.llm.simhash import near_duplicates
@@ -92,3 +94,37 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         docs.select("doc_id", "held_out", languages(F.col("text"), model).alias("found"))
         .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.shares")
     )
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by start and then kind, joined by commas."""
+    order = F.array(*map(F.lit, KINDS))
+    placed = F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["kind"].alias("kind"),
+        s["end"].alias("end")))
+    return F.array_join(F.transform(F.array_sort(placed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])),
+                        ",")
+
+
+def _count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the terms that would give masked data away."""
+    entities = F.col("entities")
+    return (
+        find_personal_data(read_documents(spark, tables_dir), carry=["doc_id"])
+        .select("doc.doc_id",
+                *[_count_kind(entities, kind) for kind in KINDS[:4]],
+                F.sha2(_span_list(entities), 256).alias("base_sha256"),
+                _span_list(F.concat("entities", "terms")).alias("spans"))
+    )
+
+
+def repeated_line_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, up to two edits."""
+    return (
+        repeated_lines(read_documents(spark, tables_dir), edits=2)
+        .select(F.col("id").alias("doc_id"), "n_lines", F.size("repeats").alias("n_repeats"), "repeats")
+    )

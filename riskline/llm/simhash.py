@@ -107,20 +107,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
                     text_col: str = "text") -> DataFrame:
     """Fingerprint and near-duplicate component of every document.
 
-    Returns one row per input row: ``id``, ``fingerprint`` (signed 64-bit) and
-    ``component_id``, the smallest id reachable over links of at most
-    ``max_distance`` differing bits. Only the id and text columns are read.
+    Returns one row per input row: ``id``, ``text_key`` (a hash of the text),
+    ``fingerprint`` (signed 64-bit), ``component_id``, the smallest id
+    reachable over links of at most ``max_distance`` differing bits, and
+    ``kept``, true for the document that stays for its component. Only the id
+    and text columns are read.
 
     Documents are reduced to distinct fingerprints before any link is sought,
     so a group of copies costs one row. Null and empty texts share fingerprint
-    0; null ids are ignored in the smallest id.
+    0. A null id is reported only if its component has no other. Rows that
+    repeat the id and text that stay are all marked ``kept``.
     """
-    prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")),
-                    "simhash")
-    firsts = prints.groupBy("fp").agg(F.min("id").alias("first_id"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    prints = stored(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
+                                fingerprint(text, shingle_words).alias("fp")), "simhash")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first")
+    firsts = prints.groupBy("fp").agg(first)
     members = connected_components(near_fingerprints(firsts.select("fp"), max_distance))
     linked = firsts.join(members, firsts["fp"] == members["node"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    heads = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = linked.join(heads, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select("id", F.col("fp").alias("fingerprint"), "component_id")
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    classes = linked.join(heads, "component").select("fp", "head")
+    kept = F.col("id").eqNullSafe(F.col("head.id")) & (F.col("text_key") == F.col("head.text_key"))
+    return prints.join(classes, "fp").select(
+        "id", "text_key", F.col("fp").alias("fingerprint"), F.col("head.id").alias("component_id"), kept.alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each component of ``near_duplicates``: the one with the smallest id."""
+    kept = (near_duplicates(docs, shingle_words, max_distance, id_col, text_col).where("kept")
+            .select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct())
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"),
+                       F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"))
+    return (
+        rows.join(kept, (F.col("text_key") == F.col("kept_key")) & F.col("id").eqNullSafe(F.col("kept_id")))
+        .dropDuplicates(["id", "text_key"]).select("doc.*"))

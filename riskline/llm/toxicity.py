@@ -1,14 +1,14 @@
 """Toxic documents by compression distance.
 
 Two zstandard dictionaries are trained on labelled text: one on words that
-only toxic documents use, one on words that only ordinary documents use. Both
-continue with the same dictionary of everyday text, so a window of words
-compresses alike with both unless it holds something typical of one side.
+only toxic documents repeat, one on words that only ordinary documents repeat.
+A word that compresses better with the toxic dictionary speaks against a text.
 """
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,61 +17,59 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_WORDS = 20
-SIDE_BYTES = 3000
-COMMON_BYTES = 100_000
-LEVEL = 9
+DICTIONARY_BYTES = 8000
+SEGMENT_BYTES = 64
+LEVEL = 13
 SAMPLE_WORDS = 8
-GAINS = (2, 4, 6)
+LEAST_DOCUMENTS = 4
+THRESHOLDS = (4, 5, 6, 7, 8, 10)
+REMEMBERED_WORDS = 600_000
+#: Starts every window and is in both dictionaries, so that even short windows are compressed.
+LEAD = random.Random(9).randbytes(32)
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "surrogatepass").split()
+def _wide(text: str) -> bytes:
+    """Two bytes a character: a match of a few letters then pays for itself."""
+    return text.encode("utf-16-le", "surrogatepass")
 
 
-def _dictionary(samples: list[bytes], size: int) -> bytes:
-    """Content of a dictionary trained on ``samples``, or the samples themselves if they are too few to train on."""
+def _dictionary(words: list[str]) -> bytes:
+    """Content of a dictionary trained on ``words``, or the words themselves if they are too few to train on."""
+    samples = [_wide(f" {'  '.join(words[k:k + SAMPLE_WORDS])} ") for k in range(0, len(words), SAMPLE_WORDS)]
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()[-size * 9 // 10:]
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT_BYTES, d=8).as_bytes()
+        return trained[-DICTIONARY_BYTES * 9 // 10:]
     except zstandard.ZstdError:
-        return b" ".join(samples)[-size:]
-
-
-def _grouped(words: list[bytes]) -> list[bytes]:
-    return [b" ".join([b"", *words[k:k + SAMPLE_WORDS], b""]) for k in range(0, len(words), SAMPLE_WORDS)]
+        return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
 class CompressionClassifier:
-    """Toxicity from the compressed lengths of word windows under two dictionaries."""
+    """Toxicity from the compressed lengths of a text's words under two dictionaries."""
 
     def __init__(self, texts: Iterable[str | None], toxic: Iterable[int], seed: int = 5):
         """Train dictionaries on two thirds of the texts and calibrate the thresholds on the rest."""
         shuffler = random.Random(seed)
-        docs = [(_words(text), int(label)) for text, label in zip(texts, toxic)]
+        docs = [((text or "").lower().split(), int(label)) for text, label in zip(texts, toxic)]
         shuffler.shuffle(docs)
         cut = len(docs) * 2 // 3
-        used = [{w for words, label in docs[:cut] if label == side for w in words} for side in (0, 1)]
-        sides = []
+        spread = [Counter(w for words, label in docs[:cut] if label == side for w in set(words)) for side in (0, 1)]
+        self.dictionaries = []
         for side in (0, 1):
-            own = [w for words, label in docs[:cut] if label == side for w in words if w not in used[1 - side]]
+            own = [w for words, label in docs[:cut] if label == side for w in words
+                   if w not in spread[1 - side] and spread[side][w] >= LEAST_DOCUMENTS]
             shuffler.shuffle(own)
-            sides.append(_dictionary(_grouped(own), SIDE_BYTES))
-        everyday = [group for words, label in docs[:cut] if label == 0 for group in _grouped(words)]
-        shuffler.shuffle(everyday)
-        common = _dictionary(everyday, COMMON_BYTES)
-        length = min(map(len, sides))
-        self.dictionaries = [common + side[len(side) - length:] for side in sides]
-        self._compressors = None
+            self.dictionaries.append(LEAD + _dictionary(own) + LEAD)
+        self._compressors, self._gains = None, {}
         self.mean, self.scale, self.weights = np.zeros(1), np.ones(1), None
         labels = np.array([label for _, label in docs[cut:]], dtype=float)
         if 0 < labels.sum() < len(labels):
-            self._calibrate(np.array([self._gains(words) for words, _ in docs[cut:]]), labels)
+            self._calibrate(np.array([self._summary(words) for words, _ in docs[cut:]]), labels)
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_compressors": None}
+        return {**self.__dict__, "_compressors": None, "_gains": {}}
 
-    def _gains(self, words: list[bytes]) -> list[float]:
-        """How many bytes the toxic dictionary saves over the ordinary one: summaries over all windows."""
+    def _gain(self, word: str) -> int:
+        """How many bytes shorter the word is with the toxic dictionary than with the ordinary one."""
         if self._compressors is None:
             self._compressors = []
             for content in self.dictionaries:
@@ -79,14 +77,25 @@ class CompressionClassifier:
                 data.precompute_compress(level=LEVEL)
                 self._compressors.append(zstandard.ZstdCompressor(
                     level=LEVEL, dict_data=data, write_content_size=False, write_dict_id=False))
-        ordinary, toxic = (c.compress for c in self._compressors)
-        windows = [b" ".join([b"", *words[k:k + WINDOW_WORDS], b""]) for k in range(0, len(words), WINDOW_WORDS)]
-        gains = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows] or [0])
-        return [gains.mean(), gains.sum() / np.sqrt(len(gains)), gains.max(),
-                *((gains >= g).mean() for g in GAINS), np.log1p(len(gains))]
+        window = LEAD + _wide(f" {word} ")
+        ordinary, toxic = (len(c.compress(window)) for c in self._compressors)
+        return ordinary - toxic
+
+    def _summary(self, words: list[str]) -> list[float]:
+        """Share of words that gain each threshold, the largest gain, and the number of words."""
+        gains = np.empty(len(words) or 1)
+        gains[0] = 0
+        for k, word in enumerate(words):
+            gain = self._gains.get(word)
+            if gain is None:
+                if len(self._gains) >= REMEMBERED_WORDS:
+                    self._gains.clear()
+                gain = self._gains[word] = self._gain(word)
+            gains[k] = gain
+        return [*(np.sqrt((gains >= t).mean()) for t in THRESHOLDS), gains.max(), np.log(len(gains))]
 
     def _calibrate(self, features: np.ndarray, labels: np.ndarray) -> None:
-        """Logistic regression on the summaries, both labels weighing the same."""
+        """Weigh the thresholds by logistic regression, both labels counting the same."""
         self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + 1e-9
         x = np.column_stack([(features - self.mean) / self.scale, np.ones(len(features))])
         balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -101,7 +110,7 @@ class CompressionClassifier:
         """Probability that a text is toxic, were both kinds equally common; 0 if a label was missing in training."""
         if self.weights is None:
             return 0.0
-        features = (np.array(self._gains(_words(text))) - self.mean) / self.scale
+        features = (np.array(self._summary((text or "").lower().split())) - self.mean) / self.scale
         return float(1 / (1 + np.exp(-(features @ self.weights[:-1] + self.weights[-1]))))
 
 
