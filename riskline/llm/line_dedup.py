@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskline.llm.tables import stored
 
 MIN_CHARS = 40
-DENSE_SEGMENT = 100
+DENSE_SEGMENT = 20
 BROADCAST_KEYS = 200_000
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 
@@ -81,6 +81,14 @@ def _letters_left(line: Column, edits: int) -> Column:
         F.xxhash64(F.lit(k), F.regexp_replace(line, f"[^{LETTERS[k::classes]}]", "")) for k in range(classes)])
 
 
+def _letter_difference(a: Column, b: Column) -> Column:
+    """How far the counts of some common letters are apart in all; an edit changes this by two at most."""
+    def count(line: Column, letter: str) -> Column:
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+
+    return reduce(Column.__add__, [F.abs(count(a, letter) - count(b, letter)) for letter in "etaoinsr"])
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line long enough to be compared, with its place and hashes."""
     return (
@@ -127,11 +135,14 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
         pairs.select("a", "b").union(variants.select("a", "b")).where("a != b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     texts = stored(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "line-texts")
-    sides = [texts.select(F.col("key").alias(s), F.col("crc").alias(f"crc_{s}"), F.split("line", "").alias(f"chars_{s}"))
+    sides = [texts.select(F.col("key").alias(s), F.col("crc").alias(f"crc_{s}"), F.col("line").alias(f"line_{s}"))
              for s in ("a", "b")]
+    # The split lines are bound once by the lambda, not split again for every character.
+    split = F.array(F.struct(F.split("line_a", "").alias("a"), F.split("line_b", "").alias("b")))
     return (
         pairs.join(sides[0], "a").join(sides[1], "b")
-        .where(within_edits(F.col("chars_a"), F.col("chars_b"), edits))
+        .where(_letter_difference(F.col("line_a"), F.col("line_b")) <= 2 * edits)
+        .where(F.exists(split, lambda chars: within_edits(chars["a"], chars["b"], edits)))
         .select("a", "crc_a", "b", "crc_b"))
 
 
