@@ -109,7 +109,7 @@ def fit_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str = "
     rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"),
                                                               F.col(text_col).alias("text"))
     return LanguageMixture(rows.mapInPandas(count, "lang string, bin int, count long")
-                           .groupBy("lang", "bin").agg(F.sum("count").alias("count")).toPandas())
+                           .groupBy("lang", "bin").agg(F.sum("count").alias("count")).toArrow().to_pandas())
 
 
 def languages(text: Column, model: LanguageMixture) -> Column:

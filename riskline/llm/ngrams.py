@@ -138,7 +138,7 @@ class HashedModel:
             return pd.Series(slots(keys.to_numpy()).astype(np.int64))
 
         rows = (probabilities.groupBy("order", slot("key").cast("int").alias("slot"))
-                .agg(F.max("value").cast("float").alias("value")).toPandas().sort_values(["order", "slot"]))
+                .agg(F.max("value").cast("float").alias("value")).toArrow().to_pandas().sort_values(["order", "slot"]))
         self.orders = {int(n): (part["slot"].to_numpy(np.uint32), part["value"].to_numpy(np.float32))
                        for n, part in rows.groupby("order")}
         self.unknown = -float(np.log(len(self.orders.get(1, ([],))[0]) + 1))

@@ -99,7 +99,7 @@ def _filter(terms: DataFrame) -> np.ndarray:
     """Which of 4 million hashed slots hold a term: half a megabyte, however many terms there are."""
     slots = terms.select((F.crc32(F.col("term").cast("binary")) % FILTER_BITS).cast("int").alias("slot")).distinct()
     bits = np.zeros(FILTER_BITS, dtype=bool)
-    bits[slots.toPandas()["slot"]] = True
+    bits[slots.toArrow().to_pandas()["slot"]] = True
     return np.packbits(bits)
 
 

@@ -125,7 +125,7 @@ def fit_toxicity(labelled: DataFrame, max_toxic: int = 3000, max_ordinary: int =
         labelled.where(F.col(label_col) == label).select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
         .orderBy(F.xxhash64(id_col), F.xxhash64(text_col)).limit(most)
         for label, most in ((1, max_toxic), (0, max_ordinary))]
-    sample = pd.concat([part.toPandas() for part in parts])
+    sample = pd.concat([part.toArrow().to_pandas() for part in parts])
     return CompressionClassifier(sample["text"], sample["toxic"])
 
 
