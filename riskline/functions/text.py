@@ -3,7 +3,7 @@
 from pyspark.sql import Column, functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal_text(text: Column, sentinels=("N/A",)) -> Column:

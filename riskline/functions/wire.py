@@ -14,6 +14,8 @@ from riskline.functions.text import is_missing
 from riskline.schemas import WIRE, WIRE_FIELDS
 
 _AS_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+#: JSON has no single-quoted strings.
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def _text(value: Column) -> Column:
@@ -28,7 +30,7 @@ def decode_wire(value: Column) -> Column:
     projection with :func:`wire_fields` so that each message is parsed once.
     """
     text = _text(value)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, WIRE))
+    return F.when(F.is_valid_utf8(text), F.from_json(text, WIRE, _STRICT))
 
 
 def wire_fields(decoded: Column, value: Column) -> list:
@@ -40,7 +42,7 @@ def wire_fields(decoded: Column, value: Column) -> list:
     string unquoted. The check runs only on special values.
     """
     g = decoded["avg_glucose_level"]
-    raw = F.from_json(_text(value), _AS_TEXT_MAP)["avg_glucose_level"]
+    raw = F.from_json(_text(value), _AS_TEXT_MAP, _STRICT)["avg_glucose_level"]
     special = F.isnan(g) | (F.abs(g) == F.lit(float("inf")))
     glucose = F.when(special & ~raw.startswith('"'), F.lit(None).cast("double")).otherwise(g)
     return [(glucose if name == "avg_glucose_level" else decoded[name]).alias(name)
@@ -54,7 +56,7 @@ def json_entries(value: Column) -> Column:
     told apart. Compute it once per row and pass it to :func:`wire_field_status`.
     """
     text = _text(value)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, _AS_TEXT_MAP))
+    return F.when(F.is_valid_utf8(text), F.from_json(text, _AS_TEXT_MAP, _STRICT))
 
 
 def wire_field_status(entries: Column, decoded: Column, field: str) -> Column:

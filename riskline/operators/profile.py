@@ -29,7 +29,8 @@ def numeric_summary(df: DataFrame, columns: list[str], imputed: dict | None = No
     with the mean of the known ones. Their summary follows from one pass:
     the fill leaves mean, min and max unchanged and adds nothing to the sum
     of squared deviations, so the sample variance is rescaled from
-    ``n_known - 1`` to ``n_all - 1`` degrees of freedom.
+    ``n_known - 1`` to ``n_all - 1`` degrees of freedom. A column without a
+    known value has four nulls.
     """
     imputed = set(imputed or ())
     aggs = []
@@ -46,8 +47,7 @@ def numeric_summary(df: DataFrame, columns: list[str], imputed: dict | None = No
         var = F.col(f"{c}__var")
         if c in imputed:
             n_all = F.col("__rows")
-            var = F.when(n_known == 0, F.raise_error(F.lit(f"cannot impute {c}: no row has a known value")).cast("double")) \
-                   .when(n_all < 2, F.lit(None).cast("double")) \
+            var = F.when((n_known == 0) | (n_all < 2), F.lit(None).cast("double")) \
                    .otherwise(F.coalesce(var, F.lit(0.0)) * (n_known - 1) / (n_all - 1))
         structs.append(F.struct(F.lit(c).alias("column"), F.col(f"{c}__mean").alias("mean"),
                                 F.col(f"{c}__min").cast("double").alias("min"),

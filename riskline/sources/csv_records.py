@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from riskline.config import fresh_folder
 from riskline.schemas import PATIENT_RECORDS
 
 CORRUPT = "_corrupt_record"
@@ -29,7 +30,8 @@ def read_records_csv(spark: SparkSession, path: str, quarantine: str | None = No
     """Read CSV records with ``schema``; lines that do not fit go to ``quarantine``.
 
     No type-inference pass runs. Lines whose field count or types do not fit
-    the schema keep their raw text in the corrupt-record column; they are
+    the schema keep their raw text in the corrupt-record column. The text is
+    parsed once, into the shared work folder; lines that do not fit are
     written to the quarantine folder and left out of the result.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
@@ -37,6 +39,9 @@ def read_records_csv(spark: SparkSession, path: str, quarantine: str | None = No
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
               .option("nullValue", _NO_NULL_TEXT).option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path))
+    staged = fresh_folder(spark, "csv-records")
+    parsed.write.parquet(staged)
+    parsed = spark.read.schema(with_corrupt).parquet(staged)
     if quarantine:
         parsed.where(F.col(CORRUPT).isNotNull()).select(*schema.fieldNames(), CORRUPT) \
               .write.mode("overwrite").parquet(quarantine)

@@ -14,20 +14,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over the cluster's cores when it has fewer partitions than cores.
-
-    A table stored as one small file, or one Parquet row group, is scanned by
-    a single task, and everything downstream of the scan inherits that. Jobs
-    with heavy per-row work and no shuffle of their own (model fitting and
-    transforms) call this after reading; for plain aggregations the extra
-    shuffle costs more than it gives. Large tables have far more partitions
-    than cores, so for them this is a no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_patient_records(spark: SparkSession, path: str) -> DataFrame:
     """Raw patient records, read with the declared twelve-column schema."""
     return spark.read.schema(PATIENT_RECORDS).parquet(path)
