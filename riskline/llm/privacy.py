@@ -36,15 +36,16 @@ Span = tuple[str, int, int]
 
 
 def _emails(text: str) -> Iterator[Span]:
-    done, at = 0, text.find("@")
+    free, at = 0, text.find("@")
     while at >= 0:
-        before = text[done:at]
-        start = done + len(before.rstrip(LOCAL_PART))
+        start = free + len(text[free:at].rstrip(LOCAL_PART))
         domain = DOMAIN.match(text, at + 1)
+        # Neither part holds an "@", so the next address starts after this one's, or after a stray "@".
+        free = at + 1
         if start < at and domain:
-            done = domain.end()
-            yield "email", start, done
-        at = text.find("@", max(done, at + 1))
+            free = domain.end()
+            yield "email", start, free
+        at = text.find("@", free)
 
 
 def _addresses(text: str) -> Iterator[Span]:
