@@ -12,6 +12,7 @@ import sys
 
 from riskline.catalog import JOBS
 from riskline.config import build_session
+from riskline.plans.artifacts import MODEL_DIR
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -23,13 +24,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding patient_records/intake_messages/prediction_log .parquet")
     run.add_argument("--out", help="write the result as Parquet to this folder (replacing it)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--model-dir", help="folder of the saved features and forests, shared between runs")
     run.add_argument("--master", help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = build_session(f"riskline-{args.job}", master=args.master)
+    spark = build_session(f"riskline-{args.job}", master=args.master,
+                          conf={MODEL_DIR: args.model_dir} if args.model_dir else None)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -52,10 +52,14 @@ def decode(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def decode_capture(capture: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decode each distinct message of a capture."""
+    """Decode each distinct message of a capture.
+
+    Copies decode to equal fields, so they are removed after decoding: the
+    shuffle then moves a few typed columns instead of the JSON text.
+    """
     keep = keep if keep is not None else MESSAGE_KEY
-    needed = list(dict.fromkeys([*MESSAGE_KEY, *keep, "value"]))
-    return decode(dedupe_capture(capture, needed), keep)
+    decoded = decode(capture, list(dict.fromkeys([*MESSAGE_KEY, *keep])))
+    return decoded.distinct().select(*keep, *WIRE_FIELDS)
 
 
 def fill_smoking(decoded: DataFrame, value: str = "unknown") -> DataFrame:
@@ -95,8 +99,9 @@ def field_statuses(messages: DataFrame, keep: list[str] | None = None) -> DataFr
 
 def field_health(capture: DataFrame) -> DataFrame:
     """Per wire field: messages where it is valid, JSON null, absent or of the wrong type."""
-    statuses = field_statuses(dedupe_capture(capture, [*MESSAGE_KEY, "value"])).where("is_object")
-    long = melt(statuses, [f"{n}__status" for n in WIRE_FIELDS], name="field", value="status")
+    columns = [f"{n}__status" for n in WIRE_FIELDS]
+    statuses = field_statuses(capture).where("is_object").select(*MESSAGE_KEY, *columns).distinct()
+    long = melt(statuses, columns, name="field", value="status")
     return (long.groupBy(F.regexp_replace("field", "__status$", "").alias("field"))
                 .agg(*[F.count_if(F.col("status") == s).alias(s)
                        for s in ("valid", "null_value", "absent", "wrong_type")]))
@@ -107,11 +112,12 @@ def rejection_reasons(capture: DataFrame, keep: list[str] | None = None,
     """Messages the scoring stream cannot score, with the first reason and raw value.
 
     ``keep`` adds capture columns; with ``only_rejected=False`` every message
-    is returned and ``reason`` is null for scorable ones.
+    is returned; ``reason`` and ``value`` are null for scorable ones. Repeats
+    are removed last, so only the text of rejected messages is shuffled.
     """
     keep = keep or []
     cols = [*MESSAGE_KEY, *keep]
-    statuses = field_statuses(dedupe_capture(capture, [*cols, "value"]), keep=cols)
+    statuses = field_statuses(capture, keep=cols)
     bmi = parse_decimal_text(F.col("bmi"))
     not_utf8 = F.col("value").isNull() | ~F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(False))
     bad_type = F.lit(False)
@@ -122,7 +128,9 @@ def rejection_reasons(capture: DataFrame, keep: list[str] | None = None,
     reason = (F.when(not_utf8, "not_utf8").when(~F.col("is_object"), "not_object")
                .when(bad_type, "bad_type").when(missing, "missing_value"))
     out = statuses.select(*cols, "value", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull()) if only_rejected else out
+    if only_rejected:
+        return out.where(F.col("reason").isNotNull()).distinct()
+    return out.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).distinct()
 
 
 REASONS = ["not_utf8", "not_object", "bad_type", "missing_value"]

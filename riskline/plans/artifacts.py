@@ -1,8 +1,10 @@
-"""Fitted artefacts shared by the jobs of one application.
+"""Fitted artefacts that jobs share: the feature table, the feature state and the forest.
 
-The feature state and the forest are fitted once per application and input
-folder and saved under the checkpoint folder; later jobs in the same
-application load them instead of fitting again.
+They are kept under ``spark.riskline.modelDir``, where later applications find
+them. Without that setting each application keeps its own, one per tables
+folder, under the checkpoint folder. Preparing and training always fit anew and
+write a new version; other jobs load the latest finished one. Earlier versions
+stay, so running jobs can go on reading them.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,29 +28,61 @@ from riskline.sources.tables import read_patient_records, table_path, write_parq
 
 log = logging.getLogger(__name__)
 
+MODEL_DIR = "spark.riskline.modelDir"
+READY = "_READY"
 FEATURE_TABLE_SCHEMA_ORDER = ["patient_id", "features", "stroke", "age", "hypertension",
                               "heart_disease", "avg_glucose_level", "bmi", "smoking_status", "gender"]
+# Jobs of one application may be started from several threads; what is missing
+# must be fitted once.
+_LOCK = threading.RLock()
 
 
 @dataclass
 class Artifacts:
+    """Paths of one prepared version, with the forest trained on it if there is one."""
+
     root: str
-    feature_table: str
-    state: str
-    quarantine: str
-    forest: str
-    class_rows: list | None = None
+    forest: str | None = None
 
+    @property
+    def feature_table(self) -> str:
+        return f"{self.root}/feature_table"
 
-_REGISTRY: dict = {}
-# Jobs of one application may be started from several threads; fitting and
-# saving the shared artefacts must happen once.
-_LOCK = threading.RLock()
+    @property
+    def state(self) -> str:
+        return f"{self.root}/feature_state"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
 
-def _root(spark: SparkSession, tables_dir: str) -> str:
+
+def _models_folder(spark: SparkSession, tables_dir: str) -> str:
+    named = spark.conf.get(MODEL_DIR, None)
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return run_folder(spark, f"model-{tag}")
+    return named.rstrip("/") if named else run_folder(spark, f"model-{tag}")
+
+
+def _new_version(folder: str) -> str:
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _publish(spark: SparkSession, version: str) -> None:
+    """Mark a fully written version as the one to load from now on."""
+    marker, fs = _hadoop_path(spark, f"{version}/{READY}")
+    fs.create(marker).close()
+
+
+def _latest(spark: SparkSession, versions: str) -> str | None:
+    """The newest finished version among the folders that match ``versions``."""
+    pattern, fs = _hadoop_path(spark, f"{versions}/{READY}")
+    found = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
+    return max(found, key=lambda path: path.getName()).toString() if found else None
 
 
 def prepare_features(spark: SparkSession, records_path: str, feature_table: str, state_path: str,
@@ -95,25 +131,35 @@ def train_forest(spark: SparkSession, feature_table: str, forest_path: str, seed
     return [(c, info[c][0], info[c][1]) for c in (0, 1)]
 
 
+def prepare(spark: SparkSession, tables_dir: str) -> Artifacts:
+    """Fit the features on the records in ``tables_dir`` and save them as a new version."""
+    art = Artifacts(_new_version(_models_folder(spark, tables_dir)))
+    prepare_features(spark, table_path(tables_dir, "patient_records"), art.feature_table, art.state, art.quarantine)
+    _publish(spark, art.root)
+    return art
+
+
 def prepared(spark: SparkSession, tables_dir: str) -> Artifacts:
-    """The feature table and state for ``tables_dir``, prepared once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    """The latest saved feature table and state; prepared first if there are none."""
     with _LOCK:
-        art = _REGISTRY.get(key)
-        if art is None:
-            root = _root(spark, tables_dir)
-            art = Artifacts(root=root, feature_table=f"{root}/feature_table", state=f"{root}/feature_state",
-                            quarantine=f"{root}/quarantine", forest=f"{root}/forest")
-            prepare_features(spark, table_path(tables_dir, "patient_records"), art.feature_table,
-                             art.state, art.quarantine)
-            _REGISTRY[key] = art
-        return art
+        root = _latest(spark, f"{_models_folder(spark, tables_dir)}/*")
+        return Artifacts(root) if root else prepare(spark, tables_dir)
+
+
+def train(spark: SparkSession, tables_dir: str) -> tuple[Artifacts, list]:
+    """Train a forest on the latest feature table and save it beside it.
+
+    Returns the artefacts and ``[(class, rows, weight), ...]``.
+    """
+    root = prepared(spark, tables_dir).root
+    forest = _new_version(f"{root}/forests")
+    class_rows = train_forest(spark, f"{root}/feature_table", forest)
+    _publish(spark, forest)
+    return Artifacts(root, forest), class_rows
 
 
 def trained(spark: SparkSession, tables_dir: str) -> Artifacts:
-    """Prepared artefacts plus the saved forest, trained once per application."""
-    art = prepared(spark, tables_dir)
+    """The latest saved forest with the features it was trained on; trained first if there is none."""
     with _LOCK:
-        if art.class_rows is None:
-            art.class_rows = train_forest(spark, art.feature_table, art.forest)
-    return art
+        forest = _latest(spark, f"{_models_folder(spark, tables_dir)}/*/forests/*")
+        return Artifacts(forest.rsplit("/", 2)[0], forest) if forest else train(spark, tables_dir)[0]

@@ -1,7 +1,7 @@
 """Jobs of the model life cycle: prepare features, fit state, train, evaluate, score.
 
-The feature state and forest are fitted once per application and input
-folder (see :mod:`riskline.plans.artifacts`); every job here reuses them.
+Preparing and training fit anew and save a new version; every other job loads
+the latest one (see :mod:`riskline.plans.artifacts`).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from riskline.operators import profile
 from riskline.operators.records import with_holdout
 from riskline.operators.reshape import melt
 from riskline.plans import intake as intake_plans
-from riskline.plans.artifacts import prepared, trained
+from riskline.plans.artifacts import prepare, prepared, train, trained
 from riskline.schemas import CATEGORIES, FEATURE_TABLE_COLUMNS, FLAGS, NUMERIC, WIRE_FIELDS
 from riskline.sources.tables import read_patient_records, read_topic_capture, table_path
 
@@ -30,7 +30,8 @@ def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_patient_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's feature table built from the raw records, features as arrays."""
-    return feat.as_arrays(_feature_table(spark, tables_dir).select(*FEATURE_TABLE_COLUMNS), ["features"])
+    table = spark.read.parquet(prepare(spark, tables_dir).feature_table)
+    return feat.as_arrays(table.select(*FEATURE_TABLE_COLUMNS), ["features"])
 
 
 def fitted_feature_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,28 +45,27 @@ def profile_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_sections(table, NUMERIC, FLAGS, CATEGORIES)
 
 
-def _labelled_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _feature_table(spark, tables_dir).where(F.col("stroke").isin(0, 1))
-    return with_holdout(table)
+def _labelled_split(table: DataFrame) -> DataFrame:
+    return with_holdout(table.where(F.col("stroke").isin(0, 1)))
 
 
 def holdout_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, strokes and stroke rate on each side of the keyed split."""
     side = F.when(F.col("holdout"), F.lit("holdout")).otherwise(F.lit("train"))
-    return (_labelled_split(spark, tables_dir).groupBy(side.alias("side"))
+    return (_labelled_split(_feature_table(spark, tables_dir)).groupBy(side.alias("side"))
             .agg(F.count("*").alias("rows"), F.count_if(F.col("stroke") == 1).alias("strokes"))
             .withColumn("stroke_rate", F.col("strokes") / F.col("rows")))
 
 
 def train_stroke_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the weighted forest; rows and weight per training class."""
-    rows = trained(spark, tables_dir).class_rows
+    _, rows = train(spark, tables_dir)
     return spark.createDataFrame(rows, "stroke int, rows bigint, weight double")
 
 
 def _holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     art = trained(spark, tables_dir)
-    rows = _labelled_split(spark, tables_dir).where("holdout").select("patient_id", "stroke", "features")
+    rows = _labelled_split(spark.read.parquet(art.feature_table)).where("holdout").select("patient_id", "stroke", "features")
     return rf.score(rf.load_forest(art.forest), rows)
 
 
@@ -96,7 +96,7 @@ def holdout_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability and predicted class of every prepared record."""
     art = trained(spark, tables_dir)
-    rows = _feature_table(spark, tables_dir).select("patient_id", "features")
+    rows = spark.read.parquet(art.feature_table).select("patient_id", "features")
     return rf.score(rf.load_forest(art.forest), rows).select("patient_id", "probability", "prediction")
 
 

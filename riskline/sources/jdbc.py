@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskline.schemas import PREDICTION_LOG_COLUMNS
+from riskline.schemas import MESSAGE_KEY, PREDICTION_LOG_COLUMNS
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
@@ -29,30 +29,34 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
     return df.select(*wanted)
 
 
+def rows_to_store(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Rows of a batch whose message key is not stored yet."""
+    return batch.join(stored_keys, MESSAGE_KEY, "left_anti")
+
+
 def jdbc_batch_writer(url: str, table: str, properties: dict, batch_column: str = "batch_id"):
     """A ``foreachBatch`` function appending each non-empty batch with its batch id.
 
-    Before appending, the writer looks for rows of the same batch id and
-    skips a batch that is already stored, so a batch retried after a
-    completed write is not stored twice. Spark commits each JDBC partition
-    separately, so a batch interrupted part-way can still leave some of its
-    rows behind; give the table a unique key on the message key columns for
-    exactly-once storage.
+    Batches carry the message key (topic, partition, offset). Spark commits
+    each JDBC partition separately, so an interrupted batch can leave some of
+    its rows behind; a retry adds only those that are missing. The table is
+    created if there is none. Any database error fails the batch, and Spark
+    runs it again.
     """
-    def write(df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
-            return
-        spark = df.sparkSession
-        try:
-            stored = read_jdbc(spark, url, f"(SELECT {batch_column} FROM {table} WHERE {batch_column} = {int(batch_id)}) b",
-                               properties, columns=[batch_column]).limit(1).count()
-        except Exception:
-            stored = 0
-        if stored:
-            return
-        out = df.withColumn(batch_column, F.lit(int(batch_id)).cast("bigint"))
-        writer = out.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+    def append(rows: DataFrame) -> None:
+        writer = rows.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
         for k, v in properties.items():
             writer = writer.option(k, v)
         writer.save()
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        batch = df.withColumn(batch_column, F.lit(int(batch_id)).cast("bigint")).persist()
+        try:
+            if batch.isEmpty():
+                return
+            append(batch.limit(0))
+            stored = read_jdbc(batch.sparkSession, url, table, properties, columns=[*MESSAGE_KEY, batch_column])
+            append(rows_to_store(batch, stored.where(F.col(batch_column) == int(batch_id)).select(*MESSAGE_KEY)))
+        finally:
+            batch.unpersist()
     return write

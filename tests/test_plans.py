@@ -24,6 +24,13 @@ def test_capture_dedupe_is_a_hash_aggregate(spark, tables_dir):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_decoding_does_not_shuffle_the_message_text(spark, tables_dir):
+    capture = read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")
+    for df in (I.decode_capture(capture), I.field_health(capture)):
+        groups = [line for line in _plan(df).split("\n") if "HashAggregate(keys=" in line]
+        assert groups and not any("value#" in line.split("functions=")[0] for line in groups), groups
+
+
 def test_quarantine_parses_each_message_a_bounded_number_of_times(spark, tables_dir):
     plan = _plan(I.rejection_reasons(read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")))
     # One typed parse and one key map per message; the rest sit in branches taken only for NaN glucose.
