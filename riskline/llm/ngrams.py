@@ -20,6 +20,8 @@ ORDER = 5
 SYMBOL_BITS = 12
 PLAIN_SYMBOLS = 3072
 SLOT_BITS = 20
+PAIR = (1 << (2 * SYMBOL_BITS)) - 1
+PART_ENTRIES = 1 << 23
 CHARS_AT_ONCE = 1 << 20
 
 
@@ -125,36 +127,49 @@ def fit_probabilities(counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-class HashedModel:
-    """The model as one sorted array of hashed n-grams per order, with their values beside it.
+def count_parts(probabilities: DataFrame) -> int:
+    """In how many parts a model is used, so that each has about ``PART_ENTRIES`` entries.
 
-    An order has at most ``2**SLOT_BITS`` entries, so the model stays below
-    130 MB for any corpus; n-grams that share a slot share the larger value.
+    The number is odd, so that both characters of a pair decide on its part.
     """
+    return probabilities.count() // PART_ENTRIES | 1
 
-    def __init__(self, probabilities: DataFrame):
-        @F.pandas_udf("long")
-        def slot(keys: pd.Series) -> pd.Series:
-            return pd.Series(slots(keys.to_numpy()).astype(np.int64))
 
-        rows = (probabilities.groupBy("order", slot("key").cast("int").alias("slot"))
-                .agg(F.max("value").cast("float").alias("value")).toArrow().to_pandas().sort_values(["order", "slot"]))
-        self.orders = {int(n): (part["slot"].to_numpy(np.uint32), part["value"].to_numpy(np.float32))
-                       for n, part in rows.groupby("order")}
-        self.unknown = -float(np.log(len(self.orders.get(1, ([],))[0]) + 1))
+class NgramModel:
+    """One part of the model: the n-grams of each order as a sorted array, with their values beside it.
+
+    All that is looked up for a character shares the two characters before it,
+    so n-grams are dealt to parts by that pair; those too short to hold it are
+    in every part. The results of all parts add up to those of the whole model.
+    """
+
+    def __init__(self, probabilities: DataFrame, part: int = 0, parts: int = 1):
+        self.part, self.parts, self.orders = part, parts, {}
+        order, key = F.col("order"), F.col("key")
+        pair = F.when(order >= 3, F.shiftright(key, SYMBOL_BITS)).when(order <= -3, key).bitwiseAND(F.lit(PAIR))
+        here = probabilities.where(F.coalesce(pair % parts == part, F.lit(True)))
+        for n in (*range(-ORDER, 0), *range(1, ORDER + 1)):
+            rows = here.where(order == n).select("key", F.col("value").cast("float")).toArrow()
+            keys, values = rows["key"].to_numpy().astype(np.uint64), rows["value"].to_numpy()
+            by_key = np.argsort(keys)
+            self.orders[n] = keys[by_key], values[by_key]
+        self.unknown = -float(np.log(len(self.orders[1][0]) + 1))
 
     def _find(self, order: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, values = self.orders.get(order, (np.zeros(0, np.uint32), np.zeros(0, np.float32)))
+        known, values = self.orders[order]
         if not len(known):
             return np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=np.float32)
-        wanted = slots(keys)
-        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        return known[at] == wanted, values[at]
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return known[at] == keys, values[at]
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Natural log probability of the last character of each packed n-gram, backing off where it is unseen."""
+        """Natural log probability of the last character of each packed n-gram, backing off where it is unseen.
+
+        It is 0 for n-grams that belong to another part.
+        """
         result = np.zeros(len(grams), dtype=np.float32)
-        open_at = np.arange(len(grams))
+        pairs = (grams >> np.uint64(SYMBOL_BITS)) & np.uint64(PAIR)
+        open_at = np.flatnonzero(pairs % np.uint64(self.parts) == self.part)
         for n in range(ORDER, 0, -1):
             keys = grams[open_at] & np.uint64((1 << (SYMBOL_BITS * n)) - 1)
             found, values = self._find(n, keys)

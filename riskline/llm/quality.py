@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.ngrams import HashedModel, count_ngrams, fit_probabilities
+from riskline.llm.ngrams import NgramModel, count_ngrams, count_parts, fit_probabilities
 from riskline.llm.tables import stored
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -40,6 +41,31 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
+def with_bits(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``bits``, the cross-entropy per character of ``text`` under a model counted over all rows.
+
+    A model too large for one broadcast is applied part by part, and the
+    results of the parts are added up for each row.
+    """
+    probabilities = stored(fit_probabilities(count_ngrams(rows)), "ngram-model")
+    parts = count_parts(probabilities)
+
+    def bits(part: int) -> Column:
+        model = rows.sparkSession.sparkContext.broadcast(NgramModel(probabilities, part, parts))
+
+        @F.pandas_udf("double")
+        def score(texts: pd.Series) -> pd.Series:
+            return pd.Series(model.value.bits_per_character(texts))
+
+        return score("text").alias("bits")
+
+    if parts == 1:
+        return rows.select("*", bits(0))
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "quality-texts")
+    scored = [stored(rows.select("row", bits(part)), "quality-bits") for part in range(parts)]
+    return rows.join(reduce(DataFrame.union, scored).groupBy("row").agg(F.sum("bits").alias("bits")), "row").drop("row")
+
+
 def assess_quality(docs: DataFrame, width: float = 3.0, min_words: int = 50, max_repeat_share: float = 0.5,
                    carry: Sequence[str] | None = None, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """Text measures, perplexity and verdict of every document.
@@ -60,18 +86,14 @@ def assess_quality(docs: DataFrame, width: float = 3.0, min_words: int = 50, max
     names = docs.columns if carry is None else carry
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), F.col(lang_col).alias("lang"),
                        F.col(text_col).alias("text"))
-    model = rows.sparkSession.sparkContext.broadcast(HashedModel(fit_probabilities(count_ngrams(rows))))
 
-    @F.pandas_udf(f"{MEASURES}, bits double")
-    def assess(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        columns = [c.split()[0] for c in MEASURES.split(", ")]
-        for texts in parts:
-            result = pd.DataFrame([measure(t) for t in texts], columns=columns, dtype="int64")
-            result["bits"] = model.value.bits_per_character(texts)
-            yield result
+    @F.pandas_udf(MEASURES)
+    def measures(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measure(t) for t in texts], columns=[c.split()[0] for c in MEASURES.split(", ")],
+                            dtype="int64")
 
     measured = stored(
-        rows.withColumn("found", assess("text")).select("doc", "lang", "found.*")
+        with_bits(rows).withColumn("found", measures("text")).select("doc", "lang", "found.*", "bits")
         .withColumn("base_failed", (F.col("n_words") < min_words)
                     | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))),
         "quality")
