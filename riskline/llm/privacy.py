@@ -8,7 +8,6 @@ after it is masked, so they are found from the whole corpus and masked too.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from zlib import crc32
 
@@ -96,6 +95,10 @@ def _slot(term: str) -> int:
     return crc32(term.encode("utf-8", "surrogatepass")) % FILTER_BITS
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+
+
 def _filter(terms: DataFrame) -> np.ndarray:
     """Which of 4 million hashed slots hold a term: half a megabyte, however many terms there are."""
     slots = terms.select((F.crc32(F.col("term").cast("binary")) % FILTER_BITS).cast("int").alias("slot")).distinct()
@@ -105,19 +108,22 @@ def _filter(terms: DataFrame) -> np.ndarray:
 
 
 def _beside_entities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Terms within ``CONTEXT_CHARS`` of each entity, with a hash of the entity and of the surroundings."""
+    """Terms within ``CONTEXT_CHARS`` of each entity, with hashes of the entity, the surroundings and the text.
+
+    An empty term stands for the entity itself.
+    """
     for batch in batches:
         rows = []
-        for text in batch["text"]:
+        for text in batch["text"].unique():
             spans = protected_spans(text)
+            whole = _hash(text) if spans else 0
             for _, start, end in spans:
                 lo, hi = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
                 around = text[lo:hi]
                 inner = [(k, max(s, lo) - lo, min(e, hi) - lo) for k, s, e in spans if s < hi and e > lo]
-                entity, context = (xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) >> 1
-                                   for t in (text[start:end].lower(), around))
-                rows += [(entity, term, context) for term in {t for t, _, _ in _terms(around, inner)}]
-        yield pd.DataFrame(rows, columns=["entity", "term", "context"])
+                entity, context = _hash(text[start:end].lower()), _hash(around)
+                rows += [(entity, term, context, whole) for term in {"", *(t for t, _, _ in _terms(around, inner))}]
+        yield pd.DataFrame(rows, columns=["entity", "term", "context", "text"])
 
 
 def revealing_terms(texts: DataFrame, least_contexts: int = 3, disclosure: float = 0.9) -> DataFrame:
@@ -126,27 +132,29 @@ def revealing_terms(texts: DataFrame, least_contexts: int = 3, disclosure: float
     A term counts if it stands near the entity in at least ``least_contexts``
     different surroundings (copies of a passage count once), and if seeing it
     tells at least the share ``disclosure`` of the entity's information:
-    log(p(entity | term) / p(entity)) / log(1 / p(entity)), over documents.
+    log(p(entity | term) / p(entity)) / log(1 / p(entity)), over different
+    texts, so that copies of a document change nothing.
     """
-    together = stored(
-        texts.mapInPandas(_beside_entities, "entity long, term string, context long").distinct()
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= least_contexts),
-        "terms")
+    beside = stored(
+        texts.mapInPandas(_beside_entities, "entity long, term string, context long, text long").distinct()
+        .groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text").alias("both"))
+        .where(F.col("contexts") >= least_contexts), "terms")
+    together = beside.where("term != ''").join(
+        beside.where("term = ''").select("entity", F.col("both").alias("holders")), "entity")
     known = texts.sparkSession.sparkContext.broadcast(_filter(together))
 
     def appearances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = np.unpackbits(known.value).tobytes()
         for batch in batches:
-            seen = Counter(
-                term for text in batch["text"] for term in set(map(str.lower, TERM.findall(text)))
-                if wanted[_slot(term)])
-            yield pd.DataFrame(seen.items(), columns=["term", "documents"])
-
-    everywhere = texts.mapInPandas(appearances, "term string, documents long").groupBy("term").agg(
-        F.sum("documents").alias("documents"))
-    size = texts.count()
-    share = F.least(F.col("contexts") / F.col("documents"), F.lit(1.0))
-    rarity = F.greatest(F.ln(F.lit(max(size, 2)) / F.col("contexts")), F.lit(1e-9))
+            seen = [(term, _hash(text)) for text in batch["text"].unique()
+                    for term in set(map(str.lower, TERM.findall(text))) if wanted[_slot(term)]]
+            yield pd.DataFrame(seen, columns=["term", "text"])
+
+    everywhere = texts.mapInPandas(appearances, "term string, text long").distinct().groupBy("term").agg(
+        F.count("*").alias("texts"))
+    size = texts.select(F.xxhash64("text")).distinct().count()
+    share = F.col("both") / F.col("texts")
+    rarity = F.greatest(F.ln(F.lit(max(size, 2)) / F.col("holders")), F.lit(1e-9))
     return (
         together.join(everywhere, "term")
         .where((F.ln(share) + rarity) / rarity >= disclosure)
