@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riskline.llm.tables import stored
 
-MIN_CHARS = 40
+#: Shorter lines are allowed fewer edits, in proportion to their length.
+FULL_EDITS_CHARS = 40
 DENSE_SEGMENT = 20
 BROADCAST_KEYS = 200_000
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
@@ -90,10 +91,10 @@ def _letter_difference(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line long enough to be compared, with its place and hashes."""
+    """Every line that is not blank, with its place and hashes."""
     return (
         docs.select("id", "doc_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.char_length("line") >= MIN_CHARS)
+        .where(F.col("line").rlike(r"(?U)\S"))
         .withColumn("key", F.xxhash64("line")).withColumn("crc", F.crc32(F.col("line").cast("binary"))))
 
 
@@ -104,13 +105,17 @@ def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return lines.join(keys, "key", "left_semi").select("key", "crc", "line").distinct()
 
 
-def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
+def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0) -> DataFrame:
     """Pairs of different lines within ``edits`` edits, as (key, crc) of either side.
 
+    If the shorter line of a pair has fewer than ``full_chars`` characters, it
+    is allowed its share of the edits, rounded down; lines without any are left out.
+
     Where more than ``DENSE_SEGMENT`` lines meet in a segment, such as variants
     of one template, they are matched by what is left of them without most
     letters instead, which differs between almost all of them.
     """
+    lines = lines.where(F.char_length("line") * edits >= full_chars)
     keyed = (
         lines.groupBy("line").agg(F.first("key").alias("key"))
         .select("key", F.explode(_segments(F.col("line"), edits)).alias("s")).select("key", "s.*"))
@@ -139,10 +144,17 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
              for s in ("a", "b")]
     # The split lines are bound once by the lambda, not split again for every character.
     split = F.array(F.struct(F.split("line_a", "").alias("a"), F.split("line_b", "").alias("b")))
+
+    def within(most: int) -> Column:
+        return F.exists(split, lambda chars: within_edits(chars["a"], chars["b"], most))
+
+    share, near = F.least(F.char_length("line_a"), F.char_length("line_b")) * edits, within(edits)
+    for fewer in range(edits - 1, 0, -1):
+        near = F.when(share < full_chars * (fewer + 1), within(fewer)).otherwise(near)
     return (
         pairs.join(sides[0], "a").join(sides[1], "b")
         .where(_letter_difference(F.col("line_a"), F.col("line_b")) <= 2 * edits)
-        .where(F.exists(split, lambda chars: within_edits(chars["a"], chars["b"], edits)))
+        .where(near)
         .select("a", "crc_a", "b", "crc_b"))
 
 
@@ -154,9 +166,11 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, edits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which lines of every document repeat an earlier line of the corpus.
 
-    Lines of at least 40 characters are compared over all documents, in order
-    of id and position. A line repeats if an equal line comes earlier, or if a
-    line within ``edits`` edits first appears earlier. Shorter lines always stay.
+    All lines that are not blank are compared over all documents, in order of
+    id and position. A line repeats if an equal line comes earlier, or if a
+    line within ``edits`` edits first appears earlier. Lines under 40
+    characters are allowed fewer edits, in proportion: of two, one from 20
+    characters on and none below.
 
     Returns ``id``, ``doc_key`` (a hash of id and text), ``n_lines`` and
     ``repeats`` (positions from 0, sorted), once for each different row of id
@@ -167,7 +181,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, id_col: str = "doc_id", text
     places = stored(lines.select("id", "doc_key", "at", "key", "crc"), "line-places")
     place = F.struct("id", "doc_key", "at")
     firsts = places.groupBy("key", "crc").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    pairs = similar_lines(lines, edits)
+    pairs = similar_lines(lines, edits, FULL_EDITS_CHARS)
     first_a, first_b = (firsts.select(F.col("key").alias(s), F.col("crc").alias(f"crc_{s}"),
                                       F.col("first").alias(f"first_{s}")) for s in ("a", "b"))
     later_b = F.col("first_a") < F.col("first_b")

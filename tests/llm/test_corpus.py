@@ -119,7 +119,15 @@ def test_later_copies_of_a_line_go(spark):
     line = "a line that is long enough to be compared with others"
     docs = spark.createDataFrame([(1, f"{line}\nshort"), (2, f"short\n{line}!\nother"), (3, line)], "doc_id int, text string")
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {
-        1: f"{line}\nshort", 2: "short\nother", 3: ""}
+        1: f"{line}\nshort", 2: "other", 3: ""}
+
+
+def test_short_lines_repeat_within_edits_that_fit_their_length(spark):
+    docs = spark.createDataFrame([
+        (1, "yes\n\na line of medium length\n "), (2, "yes\n\nyet\na line of medium length!\n "),
+        (3, "a line of medium lengthy!!\nYes\nyes")], "doc_id int, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {
+        1: "yes\n\na line of medium length\n ", 2: "\nyet\n ", 3: "a line of medium lengthy!!\nYes"}
 
 
 def test_packing_round_trip(spark):
