@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from zlib import crc32
 
 import numpy as np
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 END_ID = 1
+#: A marker in texts that is one token; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 DIMENSIONS = 3
 GRID_BITS = 10
 SPREAD = 6.0
@@ -28,8 +30,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 @lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=tokens,
+                             special_tokens={END_OF_TEXT: max(tokens.values()) + 1})
 
 
 @lru_cache(maxsize=1)
@@ -115,7 +118,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int =
         for n in names])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encode = partial(_encoding(ranks.value).encode, allowed_special="all")
         sequence, offset = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             pieces = []
