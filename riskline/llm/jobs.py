@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskline.llm.bpe import token_codec
 from riskline.llm.exact_dedup import exact_duplicates
 from riskline.llm.language import fit_languages, languages
 from riskline.llm.line_dedup import repeated_lines
@@ -128,3 +129,14 @@ def repeated_line_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
         repeated_lines(read_documents(spark, tables_dir), edits=2)
         .select(F.col("id").alias("doc_id"), "n_lines", F.size("repeats").alias("n_repeats"), "repeats")
     )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encode, decode = token_codec(spark)
+    return (
+        read_documents(spark, tables_dir).select("doc_id", encode(F.col("text")).alias("ids"))
+        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    )
