@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from math import inf
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 #: The pattern that cuts a text into the pieces that merges stay within.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces and token pairs whose results a worker remembers. This bounds memory and changes no result.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
+DECODED_AT_ONCE = 1 << 16
 
 
 def _printed_bytes() -> dict[int, int]:
@@ -37,23 +39,64 @@ def _printed_bytes() -> dict[int, int]:
     return {byte: byte for byte in visible} | {0x100 + k: byte for k, byte in enumerate(hidden)}
 
 
-class BytePairEncoder:
-    """Encodes and decodes texts with a byte-level vocabulary in the JSON format of the ``tokenizers`` library.
+def _token_ids(spec: dict) -> dict[str, int]:
+    """Ids of the tokens of a vocabulary file, each token a string with one character below 256 for each byte."""
+    to_bytes = _printed_bytes()
+    return {token.translate(to_bytes): number for token, number in spec["model"]["vocab"].items()}
+
+
+class TokenDecoder:
+    """Decodes ids with a vocabulary in the JSON format of the ``tokenizers`` library.
 
-    Inside, bytes are kept as strings of characters below 256.
+    An offset table tells where the bytes of each id lie in one row of the bytes of all tokens.
     """
 
+    def __init__(self, spec: bytes):
+        spec = json.loads(spec)
+        spelled = {number: token.encode("latin-1") for token, number in _token_ids(spec).items()}
+        spelled |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        sizes = [len(spelled.get(number, b"")) for number in range(max(spelled) + 1)]
+        self.offsets = np.cumsum([0, *sizes])
+        self.bytes = np.frombuffer(b"".join(spelled[number] for number in sorted(spelled)), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ``ids`` stand for, with U+FFFD in place of bytes that are not UTF-8."""
+        found = []
+        for at in range(0, len(ids), DECODED_AT_ONCE):
+            part = ids[at:at + DECODED_AT_ONCE]
+            starts, sizes = self.offsets[part], self.offsets[part + 1] - self.offsets[part]
+            ends = np.cumsum(sizes)
+            found.append(self.bytes[np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)].tobytes())
+        return b"".join(found).decode("utf-8", "replace")
+
+
+class _Remembered(dict):
+    """Results of a function by its argument; starts afresh when full."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
+
+
+class BytePairEncoder:
+    """Encodes texts with a byte-level vocabulary in the JSON format of the ``tokenizers`` library."""
+
     def __init__(self, spec: bytes):
         spec = json.loads(spec)
         to_bytes = _printed_bytes()
-        ids = {token.translate(to_bytes): number for token, number in spec["model"]["vocab"].items()}
+        ids = _token_ids(spec)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self._index_merges(ids, [[ids[half.translate(to_bytes)] for half in pair] for pair in spec["model"]["merges"]])
         self._index_tokens(ids)
-        self._index_bytes(ids)
         self.fits = lru_cache(REMEMBERED)(self._fits)
-        self.encode_piece = lru_cache(REMEMBERED)(self._encode_piece)
+        self.known_pieces = _Remembered(self._encode_piece)
 
     def _index_merges(self, ids: dict[str, int], merges: list[list[int]]) -> None:
         names = {number: token for token, number in ids.items()}
@@ -81,14 +124,6 @@ class BytePairEncoder:
                 (self.tokens[token[:k]] for k in range(len(token) - 1, 0, -1) if token[:k] in self.tokens), None)
         self.matcher.make_automaton()
 
-    def _index_bytes(self, ids: dict[str, int]) -> None:
-        """The offset table: where the bytes of each id lie in one row of the bytes of all tokens."""
-        spelled = {number: token.encode("latin-1") for token, number in ids.items()}
-        spelled |= {number: token.encode() for token, number in self.special.items()}
-        sizes = [len(spelled.get(number, b"")) for number in range(max(spelled) + 1)]
-        self.offsets = np.cumsum([0, *sizes])
-        self.bytes = np.frombuffer(b"".join(spelled[number] for number in sorted(spelled)), dtype=np.uint8)
-
     def _fits(self, left: int, right: int, before: float = inf) -> bool:
         """Whether merging keeps two tokens apart: no merge ranked under ``before`` joins parts that meet between them.
 
@@ -111,10 +146,11 @@ class BytePairEncoder:
             else:
                 return True
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of the tokens of a piece as 32-bit numbers in one string of bytes."""
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
         if data in self.tokens:
-            return (self.tokens[data],)
+            return pack("i", self.tokens[data])
         longest = [None] * (len(data) + 1)
         for last, token in self.matcher.iter(data):  # by end, so a longer match replaces a shorter one
             longest[last + 1 - self.size[token]] = token
@@ -132,36 +168,31 @@ class BytePairEncoder:
                 found.append(token)
                 at += self.size[token]
                 token = longest[at]
-        return tuple(found)
+        return array("i", found).tobytes()
 
-    def _pieces(self, text: str) -> Iterator[Iterable[int]]:
+    def _pieces(self, text: str) -> Iterator[bytes]:
         at = 0
         for marker in self.cut.finditer(text):
-            yield from map(self.encode_piece, SPLIT.findall(text, at, marker.start()))
-            yield (self.special[marker.group()],)
+            yield from map(self.known_pieces.__getitem__, SPLIT.findall(text, at, marker.start()))
+            yield pack("i", self.special[marker.group()])
             at = marker.end()
-        yield from map(self.encode_piece, SPLIT.findall(text[at:] if at else text))
+        yield from map(self.known_pieces.__getitem__, SPLIT.findall(text[at:] if at else text))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the tokens of ``text``; markers such as ``<|endoftext|>`` are one token each."""
-        return np.fromiter(chain.from_iterable(self._pieces(text)), dtype=np.int32)
+        return np.frombuffer(b"".join(self._pieces(text)), dtype=np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that ``ids`` stand for, with U+FFFD in place of bytes that are not UTF-8."""
-        found = []
-        for at in range(0, len(ids), REMEMBERED):
-            part = ids[at:at + REMEMBERED]
-            starts, sizes = self.offsets[part], self.offsets[part + 1] - self.offsets[part]
-            ends = np.cumsum(sizes)
-            found.append(self.bytes[np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)].tobytes())
-        return b"".join(found).decode("utf-8", "replace")
 
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(spec: bytes) -> BytePairEncoder:
     return BytePairEncoder(spec)
 
 
+@lru_cache(maxsize=1)
+def _decoder(spec: bytes) -> TokenDecoder:
+    return TokenDecoder(spec)
+
+
 def token_codec(spark: SparkSession, path: str | None = None):
     """Two column functions: ``encode(text)`` gives an array of ids, ``decode(ids)`` the text again.
 
@@ -180,9 +211,9 @@ def token_codec(spark: SparkSession, path: str | None = None):
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(spec.value)
+        decoder = _decoder(spec.value)
         for rows in batches:
-            yield pd.Series([encoder.decode(ids) for ids in rows], dtype=object)
+            yield pd.Series([decoder.decode(ids) for ids in rows], dtype=object)
 
     def encode_text(text: Column) -> Column:
         return encode(F.coalesce(text, F.lit("")))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskline.llm.bpe import BytePairEncoder, token_codec
+from riskline.llm.bpe import BytePairEncoder, TokenDecoder, token_codec
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["ing", "th", "er", "a", "aa", "  ", "\n", "'s", "İ", "中文", "<|endoftext|>", "<|endof", "é", "\x00", "1", "²", "_"]
@@ -18,9 +18,15 @@ def library():
     return Tokenizer.from_file(PATH)
 
 
-def test_random_texts_get_the_ids_of_the_library(library):
+@pytest.fixture(scope="module")
+def ours():
     with open(PATH, "rb") as file:
-        encoder = BytePairEncoder(file.read())
+        spec = file.read()
+    return BytePairEncoder(spec), TokenDecoder(spec)
+
+
+def test_random_texts_get_the_ids_of_the_library(library, ours):
+    encoder, decoder = ours
     draw = random.Random(5)
     texts = ["".join(draw.choice(PARTS) for _ in range(draw.randint(0, 40))) for _ in range(2000)]
     texts += ["".join(draw.choice("abn") for _ in range(draw.randint(0, 60))) for _ in range(2000)]
@@ -28,15 +34,14 @@ def test_random_texts_get_the_ids_of_the_library(library):
     for text in texts:
         ids = encoder.encode(text)
         assert list(ids) == library.encode(text, add_special_tokens=False).ids, text
-        assert encoder.decode(ids) == text
+        assert decoder.decode(ids) == text
 
 
-def test_ids_that_cut_a_character_decode_as_in_the_library(library):
-    with open(PATH, "rb") as file:
-        encoder = BytePairEncoder(file.read())
+def test_ids_that_cut_a_character_decode_as_in_the_library(library, ours):
+    encoder, decoder = ours
     ids = encoder.encode("中文 İé")
     for end in range(len(ids)):
-        assert encoder.decode(ids[:end]) == library.decode(list(ids[:end]), skip_special_tokens=False)
+        assert decoder.decode(ids[:end]) == library.decode(list(ids[:end]), skip_special_tokens=False)
 
 
 def test_columns_with_nulls_empty_and_long_texts(spark, library):
