@@ -79,10 +79,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labelled ones that are not held out."""
     docs = read_documents(spark, tables_dir).withColumn("held_out", _held_out(F.col("doc_id")))
-    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    learned = docs.where(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id")
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").where(~_held_out(F.col("doc_id")))
     return (
-        docs.select("doc_id", "held_out", toxicity(F.col("text"), fit_toxicity(learned)).alias("score"))
+        docs.select("doc_id", "held_out", toxicity(F.col("text"), fit_toxicity(docs, labels)).alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
 

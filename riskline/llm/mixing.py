@@ -71,19 +71,25 @@ def fair_schedule(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_
     Running sums are taken in 4096 hashed bins per source, so one source may
     hold most rows without filling one task.
     """
-    rows = _sized(docs, docs.columns if carry is None else carry, id_col, source_col, text_col, seed)
+    rows = _sized(docs, docs.columns if carry is None else carry, id_col, source_col, text_col, seed).withColumns(
+        {"named": F.col("source").isNotNull(), "name": F.coalesce(F.col("source").cast("string"), F.lit(""))})
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     targets = _targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")),
                        weights, budget_share, max_repeats)
-    queued = bins.select(F.col("source").alias("bin_source"), F.col("bin").alias("bin_no"),
+    queued = bins.select(F.col("source").alias("bin_source"), "bin",
                          F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
-    starts = queued.join(targets, F.col("bin_source").eqNullSafe(F.col("source"))).drop("source")
-    inside = Window.partitionBy("source", "bin").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    starts = queued.join(targets, F.col("bin_source").eqNullSafe(F.col("source"))).select(
+        F.col("bin_source").isNotNull().alias("named"),
+        F.coalesce(F.col("bin_source").cast("string"), F.lit("")).alias("name"),
+        "bin", "before", "source_size", "target")
+    # The window and the join have the same keys, none of them null, so whole documents are dealt out once for both.
+    keys = ["named", "name", "bin"]
+    inside = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     passes = F.array(*[F.lit(k) for k in range(max_repeats)])
     return (
         rows.withColumn("within", F.sum("size").over(inside))
-        .join(starts, F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_no")))
+        .join(starts, keys)
         .withColumn("finishes", F.filter(
             F.transform(passes, lambda k: F.try_divide(
                 k * F.col("source_size") + F.col("before") + F.col("within"), F.col("target"))),

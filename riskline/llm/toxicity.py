@@ -114,18 +114,22 @@ class CompressionClassifier:
         return float(1 / (1 + np.exp(-(features @ self.weights[:-1] + self.weights[-1]))))
 
 
-def fit_toxicity(labelled: DataFrame, max_toxic: int = 3000, max_ordinary: int = 6000, id_col: str = "doc_id",
-                 text_col: str = "text", label_col: str = "toxic") -> CompressionClassifier:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 3000, max_ordinary: int = 6000,
+                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> CompressionClassifier:
     """Fit a classifier on at most ``max_toxic`` and ``max_ordinary`` labelled documents, chosen by hashed id.
 
-    Rows with a null label are left out. The sample and with it the fitted
-    dictionaries are the same in every run over the same rows.
+    ``labels`` has the ids and labels to learn from; null ones are left out, and repeated ones count once. The sample
+    is drawn from it alone, so only the texts drawn are ever moved. It is the same in every run over the same rows.
     """
-    parts = [
-        labelled.where(F.col(label_col) == label).select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
-        .orderBy(F.xxhash64(id_col), F.xxhash64(text_col)).limit(most)
-        for label, most in ((1, max_toxic), (0, max_ordinary))]
-    sample = pd.concat([part.toArrow().to_pandas() for part in parts])
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).distinct()
+    drawn = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("id")).limit(most)
+             for label, most in ((1, max_toxic), (0, max_ordinary))]
+    sample = (
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .join(F.broadcast(drawn[0].union(drawn[1])), "id")
+        .orderBy(F.desc("toxic"), F.xxhash64("id"), F.xxhash64("text"))
+        .select("text", "toxic").toArrow().to_pandas()
+    )
     return CompressionClassifier(sample["text"], sample["toxic"])
 
 
