@@ -2,6 +2,7 @@
 
 from riskline.plans import intake, log, model, records
 from riskline.streaming import jobs as streams
+from riskline.streaming import service
 
 JOBS = {
     # Raw patient records.
@@ -33,6 +34,9 @@ JOBS = {
     "quarantine_bad_messages": intake.quarantine_bad_messages,
     "message_field_health": intake.message_field_health,
     "site_rejection_rates": intake.site_rejection_rates,
+    "recover_rejected_messages": intake.recover_rejected_messages,
+    "reconcile_scored_messages": intake.reconcile_scored_messages,
+    "scoring_lag_by_day": intake.scoring_lag_by_day,
     "site_daily_counts": intake.site_daily_counts,
     "top_sites_by_volume": intake.top_sites_by_volume,
     "partition_offset_gaps": intake.partition_offset_gaps,
@@ -60,6 +64,7 @@ JOBS = {
     "daily_risk_by_cohort": log.daily_risk_by_cohort,
     "duplicate_log_rows": log.duplicate_log_rows,
     "dedupe_prediction_log": log.dedupe_prediction_log,
+    "refresh_dashboard_reports": log.refresh_dashboard_reports,
     # Model.
     "prepare_patient_features": model.prepare_patient_features,
     "fitted_feature_state": model.fitted_feature_state,
@@ -68,8 +73,12 @@ JOBS = {
     "train_stroke_forest": model.train_stroke_forest,
     "evaluate_stroke_forest": model.evaluate_stroke_forest,
     "forest_holdout_scores": model.forest_holdout_scores,
+    "assess_saved_forest": model.assess_saved_forest,
     "holdout_calibration": model.holdout_calibration,
+    "holdout_threshold_curve": model.holdout_threshold_curve,
     "score_patient_records": model.score_patient_records,
+    "rescore_prediction_log": model.rescore_prediction_log,
+    "preview_patient_records": model.preview_patient_records,
     "message_feature_vectors": model.message_feature_vectors,
     "unseen_category_counts": model.unseen_category_counts,
     "glucose_drift_by_day": model.glucose_drift_by_day,
@@ -79,6 +88,7 @@ JOBS = {
     "count_intake_batches": streams.count_intake_batches,
     "featurize_intake_stream": streams.featurize_intake_stream,
     "score_intake_stream": streams.score_intake_stream,
+    "run_intake_streams": service.run_intake_streams,
     "risk_trend_stream": streams.risk_trend_stream,
     "intake_volume_per_minute": streams.intake_volume_per_minute,
     "streaming_category_counts": streams.streaming_category_counts,

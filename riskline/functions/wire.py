@@ -14,6 +14,8 @@ from riskline.functions.text import is_missing
 from riskline.schemas import WIRE, WIRE_FIELDS
 
 _AS_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+#: Number text that senders of text mean as a number: no exponent, and digits around a point.
+PLAIN_NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 #: JSON has no single-quoted strings.
 _STRICT = {"allowSingleQuotes": "false"}
 
@@ -59,6 +61,20 @@ def json_entries(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.from_json(text, _AS_TEXT_MAP, _STRICT))
 
 
+def typed_json(value: Column) -> Column:
+    """The message as a variant, in which every value keeps its JSON type; null if it is not UTF-8 JSON."""
+    text = _text(value)
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+
+
+def lenient_number(message: Column, field: str) -> Column:
+    """A field of a :func:`typed_json` message as a double if it is a number or text of a plain one, else null."""
+    kind = F.schema_of_variant(F.try_variant_get(message, f"$.{field}", "variant"))
+    text = F.trim(F.try_variant_get(message, f"$.{field}", "string"))
+    return (F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(message, f"$.{field}", "double"))
+            .when((kind == "STRING") & text.rlike(PLAIN_NUMBER), text.cast("double")))
+
+
 def wire_field_status(entries: Column, decoded: Column, field: str) -> Column:
     """One of valid, null_value, absent, wrong_type; null when not a JSON object.
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from riskline.functions.text import is_missing, parse_decimal_text
 from riskline.functions.time import floor_timestamp, utc_date
-from riskline.functions.wire import decode_wire, json_entries, wire_field_status, wire_fields
+from riskline.functions.wire import (decode_wire, json_entries, lenient_number, typed_json, wire_field_status,
+                                     wire_fields)
 from riskline.operators.reshape import melt
-from riskline.schemas import MESSAGE_KEY, TOPIC_ROWS, WIRE_FIELDS
+from riskline.schemas import INTEGER_FIELDS, MESSAGE_KEY, TOPIC_ROWS, WIRE_FIELDS
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_ROWS.fields]
 
@@ -133,6 +134,19 @@ def rejection_reasons(capture: DataFrame, keep: list[str] | None = None,
     return out.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).distinct()
 
 
+def recover_rejected(capture: DataFrame) -> DataFrame:
+    """Messages rejected for a wrong type that can be scored once their numbers are read leniently.
+
+    Whole numbers sent as ``63.0`` or ``"63"`` are cut to integers as the producer does, and numbers sent as text are
+    read. What is still missing or not a number after that keeps the message out.
+    """
+    rejected = rejection_reasons(capture).where(F.col("reason") == "bad_type").select(*MESSAGE_KEY, "value")
+    decoded = parse_once(decode(rejected, [*MESSAGE_KEY, "value"]), _v=typed_json(F.col("value")))
+    lenient = {name: F.coalesce(lenient_number(F.col("_v"), name).try_cast(decoded.schema[name].dataType), F.col(name))
+               for name in [*INTEGER_FIELDS, "avg_glucose_level"]}
+    return scorable(decoded.withColumns(lenient)).select(*MESSAGE_KEY, *WIRE_FIELDS)
+
+
 REASONS = ["not_utf8", "not_object", "bad_type", "missing_value"]
 
 

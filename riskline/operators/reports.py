@@ -107,3 +107,44 @@ def repeated_rows(log: DataFrame) -> DataFrame:
 def distinct_rows(log: DataFrame) -> DataFrame:
     """Each distinct log row once; rows differing in any column all stay."""
     return log.dropDuplicates()
+
+
+def dashboard(rows: DataFrame) -> DataFrame:
+    """All figures of the dashboard for one cohort, as (report, item, prediction, measure, value).
+
+    The cohort is read once: each row counts towards all seven reports, and their groups combine before the shuffle.
+    Shares are of the whole cohort. Without rows only the headline figures are left, with 0 predictions.
+    """
+    bucket = F.to_utc_timestamp(floor_timestamp(F.col("timestamp"), 300), F.current_timezone())
+    nothing, predicted = F.lit(None).cast("string"), F.col("prediction")
+    reports = {
+        "kpis": (nothing, None), "class": (nothing, predicted),
+        "gender": (F.col("gender"), predicted), "smoking_status": (F.col("smoking_status"), predicted),
+        "hypertension": (F.col("hypertension").cast("string"), None),
+        "heart_disease": (F.col("heart_disease").cast("string"), None),
+        "trend": (F.date_format(bucket, "yyyy-MM-dd HH:mm"), None),
+    }
+    groups = F.array(*[
+        F.struct(F.lit(name).alias("report"), item.alias("item"),
+                 (F.lit(None).cast("double") if split is None else split).alias("split"))
+        for name, (item, split) in reports.items()])
+    totals = rows.select("prediction", "age", F.inline(groups)).groupBy("report", "item", "split").agg(
+        F.count("*").alias("rows"), (F.avg("prediction") * 100.0).alias("risk"), F.avg("age").alias("age"))
+    headline = rows.sparkSession.range(1).select(F.lit("kpis").alias("report")).join(
+        totals.where(F.col("report") == "kpis"), "report", "left")
+    others = totals.where(F.col("report") != "kpis").withColumn(
+        "share", F.col("rows") / F.sum("rows").over(Window.partitionBy("report")))
+
+    def measures(table: DataFrame, **named) -> DataFrame:
+        values = [F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value"))
+                  for name, value in named.items()]
+        return table.select("report", "item", F.col("split").alias("prediction"), F.inline(F.array(*values)))
+
+    counted = F.col("report").isin("class", "gender", "smoking_status")
+    shared = F.col("report").isin("hypertension", "heart_disease")
+    return (
+        measures(headline, predictions=F.coalesce("rows", F.lit(0)), avg_risk_percent=F.col("risk"), mean_age=F.col("age"))
+        .union(measures(others.where(counted), rows=F.col("rows")))
+        .union(measures(others.where(shared), rows=F.col("rows"), share=F.col("share")))
+        .union(measures(others.where(F.col("report") == "trend"), avg_risk_percent=F.col("risk"), mean_age=F.col("age")))
+    )

@@ -1,10 +1,12 @@
 """Fitted artefacts that jobs share: the feature table, the feature state and the forest.
 
-They are kept under ``spark.riskline.modelDir``, where later applications find
-them. Without that setting each application keeps its own, one per tables
-folder, under the checkpoint folder. Preparing and training always fit anew and
-write a new version; other jobs load the latest finished one. Earlier versions
-stay, so running jobs can go on reading them.
+They are kept as versions under ``spark.riskline.modelDir``, where later
+applications find them. Without that setting each application keeps its own,
+one folder per tables folder, under the checkpoint folder. A version carries
+the fingerprint of the records that it was fitted on. Jobs take the fitted
+state and forest of the latest version, and always work on the records that
+they are given: the stored feature table serves only while it comes from the
+same files. Preparing and training always fit anew.
 """
 
 from __future__ import annotations
@@ -12,12 +14,10 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskline.config import run_folder
 from riskline.operators import features as feat
@@ -25,11 +25,11 @@ from riskline.operators import forest as rf
 from riskline.operators.records import with_holdout
 from riskline.schemas import CATEGORIES, FLAGS, NUMERIC
 from riskline.sources.tables import read_patient_records, table_path, write_parquet
+from riskline.sources.versions import finish_version, fingerprint, finished_versions, new_version, version_number
 
 log = logging.getLogger(__name__)
 
 MODEL_DIR = "spark.riskline.modelDir"
-READY = "_READY"
 FEATURE_TABLE_SCHEMA_ORDER = ["patient_id", "features", "stroke", "age", "hypertension",
                               "heart_disease", "avg_glucose_level", "bmi", "smoking_status", "gender"]
 # Jobs of one application may be started from several threads; what is missing
@@ -37,12 +37,16 @@ FEATURE_TABLE_SCHEMA_ORDER = ["patient_id", "features", "stroke", "age", "hypert
 _LOCK = threading.RLock()
 
 
-@dataclass
+@dataclass(frozen=True)
 class Artifacts:
     """Paths of one prepared version, with the forest trained on it if there is one."""
 
     root: str
-    forest: str | None = None
+    training: str | None = None
+
+    @property
+    def version(self) -> int:
+        return version_number(self.root)
 
     @property
     def feature_table(self) -> str:
@@ -56,6 +60,15 @@ class Artifacts:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def forest(self) -> str:
+        return f"{self.training}/forest"
+
+    @property
+    def training_classes(self) -> str:
+        """Rows and weight of each class that the forest was trained on."""
+        return f"{self.training}/classes"
+
 
 def _models_folder(spark: SparkSession, tables_dir: str) -> str:
     named = spark.conf.get(MODEL_DIR, None)
@@ -63,26 +76,17 @@ def _models_folder(spark: SparkSession, tables_dir: str) -> str:
     return named.rstrip("/") if named else run_folder(spark, f"model-{tag}")
 
 
-def _new_version(folder: str) -> str:
-    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
+def _records_tag(spark: SparkSession, tables_dir: str) -> str:
+    return fingerprint(spark, table_path(tables_dir, "patient_records"))
 
-def _publish(spark: SparkSession, version: str) -> None:
-    """Mark a fully written version as the one to load from now on."""
-    marker, fs = _hadoop_path(spark, f"{version}/{READY}")
-    fs.create(marker).close()
 
-
-def _latest(spark: SparkSession, versions: str) -> str | None:
-    """The newest finished version among the folders that match ``versions``."""
-    pattern, fs = _hadoop_path(spark, f"{versions}/{READY}")
-    found = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
-    return max(found, key=lambda path: path.getName()).toString() if found else None
+def _usable_versions(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Finished versions that jobs may use: in a named model folder all of them, else those fitted on these records."""
+    versions = finished_versions(spark, _models_folder(spark, tables_dir))
+    if spark.conf.get(MODEL_DIR, None):
+        return versions
+    tag = _records_tag(spark, tables_dir)
+    return [version for version in versions if f"-{tag}-" in version]
 
 
 def prepare_features(spark: SparkSession, records_path: str, feature_table: str, state_path: str,
@@ -133,33 +137,58 @@ def train_forest(spark: SparkSession, feature_table: str, forest_path: str, seed
 
 def prepare(spark: SparkSession, tables_dir: str) -> Artifacts:
     """Fit the features on the records in ``tables_dir`` and save them as a new version."""
-    art = Artifacts(_new_version(_models_folder(spark, tables_dir)))
+    art = Artifacts(new_version(spark, _models_folder(spark, tables_dir), _records_tag(spark, tables_dir)))
     prepare_features(spark, table_path(tables_dir, "patient_records"), art.feature_table, art.state, art.quarantine)
-    _publish(spark, art.root)
+    finish_version(spark, art.root)
     return art
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> Artifacts:
-    """The latest saved feature table and state; prepared first if there are none."""
+    """The latest saved feature state; prepared first if there is none."""
     with _LOCK:
-        root = _latest(spark, f"{_models_folder(spark, tables_dir)}/*")
-        return Artifacts(root) if root else prepare(spark, tables_dir)
+        versions = _usable_versions(spark, tables_dir)
+        return Artifacts(versions[-1]) if versions else prepare(spark, tables_dir)
+
+
+def _train_on(spark: SparkSession, art: Artifacts) -> tuple[Artifacts, list]:
+    art = Artifacts(art.root, new_version(spark, f"{art.root}/forests"))
+    class_rows = train_forest(spark, art.feature_table, art.forest)
+    spark.createDataFrame(class_rows, "stroke int, rows bigint, weight double").write.parquet(art.training_classes)
+    finish_version(spark, art.training)
+    return art, class_rows
 
 
 def train(spark: SparkSession, tables_dir: str) -> tuple[Artifacts, list]:
-    """Train a forest on the latest feature table and save it beside it.
+    """Train a forest on the features of the records in ``tables_dir`` and save it beside them.
 
-    Returns the artefacts and ``[(class, rows, weight), ...]``.
+    The features are prepared first unless the latest version was fitted on the same records. Returns the artefacts
+    and ``[(class, rows, weight), ...]``.
     """
-    root = prepared(spark, tables_dir).root
-    forest = _new_version(f"{root}/forests")
-    class_rows = train_forest(spark, f"{root}/feature_table", forest)
-    _publish(spark, forest)
-    return Artifacts(root, forest), class_rows
+    with _LOCK:
+        latest = prepared(spark, tables_dir)
+        if f"-{_records_tag(spark, tables_dir)}-" not in latest.root:
+            latest = prepare(spark, tables_dir)
+        return _train_on(spark, latest)
+
+
+def saved_forest(spark: SparkSession, tables_dir: str) -> Artifacts | None:
+    """The latest saved forest with the feature state that it was trained with."""
+    for version in reversed(_usable_versions(spark, tables_dir)):
+        trainings = finished_versions(spark, f"{version}/forests")
+        if trainings:
+            return Artifacts(version, trainings[-1])
+    return None
 
 
 def trained(spark: SparkSession, tables_dir: str) -> Artifacts:
-    """The latest saved forest with the features it was trained on; trained first if there is none."""
+    """The latest saved forest; trained first if there is none."""
     with _LOCK:
-        forest = _latest(spark, f"{_models_folder(spark, tables_dir)}/*/forests/*")
-        return Artifacts(forest.rsplit("/", 2)[0], forest) if forest else train(spark, tables_dir)[0]
+        return saved_forest(spark, tables_dir) or train(spark, tables_dir)[0]
+
+
+def feature_rows(spark: SparkSession, tables_dir: str, art: Artifacts) -> DataFrame:
+    """The usable records in ``tables_dir`` with features by the state of ``art``, in the columns of the feature table."""
+    if f"-{_records_tag(spark, tables_dir)}-" in art.root:
+        return spark.read.parquet(art.feature_table)
+    kept, _ = feat.split_usable(read_patient_records(spark, table_path(tables_dir, "patient_records")))
+    return feat.apply_state(feat.load_state(art.state), kept).select(*FEATURE_TABLE_SCHEMA_ORDER)

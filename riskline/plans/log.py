@@ -1,28 +1,31 @@
 """Jobs over the stored prediction log: evaluation, cohort reports, repeats.
 
 Each job takes the folder holding ``prediction_log.parquet``. Cohort reports
-use the default cohort (age 0 to 100, both classes); the operators in
-:mod:`riskline.operators.reports` take other ranges. The SQL constants state
-the same results in DuckDB's dialect over a view named ``prediction_log``.
+take an age range and predicted classes, by default ages 0 to 100 and both.
+The SQL constants state the same results in DuckDB's dialect over a view named
+``prediction_log``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riskline.config import fresh_folder
 from riskline.functions.time import utc_date
 from riskline.operators import metrics as M
 from riskline.operators import reports as R
-from riskline.sources.tables import read_prediction_log, replace_parquet, table_path, write_parquet
+from riskline.sources.tables import read_prediction_log, table_path
+from riskline.sources.versions import read_table, replace_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_prediction_log(spark, table_path(tables_dir, "prediction_log"))
 
 
-def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.cohort(_log(spark, tables_dir))
+def _cohort(spark: SparkSession, tables_dir: str, lo: int, hi: int, classes: Sequence[int]) -> DataFrame:
+    return R.cohort(_log(spark, tables_dir), lo, hi, classes)
 
 
 _COUNTS_SQL = """WITH c AS (SELECT
@@ -126,42 +129,47 @@ SELECT day, tp, fp, fn, tn, {_RECALL_SQL} AS recall, {_SPECIFICITY_SQL} AS speci
 _COHORT_SQL = "SELECT * FROM prediction_log WHERE age BETWEEN 0 AND 100 AND prediction IN (0.0, 1.0)"
 
 
-def filter_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_cohort(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+                  classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Log rows of the default cohort with all columns."""
-    return _cohort(spark, tables_dir)
+    return _cohort(spark, tables_dir, lo, hi, classes)
 
 
 FILTER_COHORT_SQL = _COHORT_SQL
 
 
-def prediction_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_kpis(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+                    classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Number of predictions, average risk in percent and mean age of the cohort."""
-    return R.kpis(_cohort(spark, tables_dir))
+    return R.kpis(_cohort(spark, tables_dir, lo, hi, classes))
 
 
 PREDICTION_KPIS_SQL = f"SELECT count(*) AS predictions, 100 * avg(prediction) AS avg_risk_percent, avg(age) AS mean_age FROM ({_COHORT_SQL})"
 
 
-def prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_counts(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+                      classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Cohort rows per predicted class."""
-    return R.class_counts(_cohort(spark, tables_dir))
+    return R.class_counts(_cohort(spark, tables_dir, lo, hi, classes))
 
 
 PREDICTION_COUNTS_SQL = f"SELECT prediction, count(*) AS rows FROM ({_COHORT_SQL}) GROUP BY prediction"
 
 
-def prediction_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_breakdown(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+                         classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Cohort rows per gender and per smoking status, split by predicted class."""
-    return R.breakdown(_cohort(spark, tables_dir))
+    return R.breakdown(_cohort(spark, tables_dir, lo, hi, classes))
 
 
 PREDICTION_BREAKDOWN_SQL = f"""SELECT 'gender' AS dimension, gender AS value, prediction, count(*) AS rows FROM ({_COHORT_SQL}) GROUP BY 2, 3
 UNION ALL SELECT 'smoking_status', smoking_status, prediction, count(*) FROM ({_COHORT_SQL}) GROUP BY 2, 3"""
 
 
-def flag_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flag_shares(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+                classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Count and share of each hypertension and heart disease value in the cohort."""
-    return R.value_shares(_cohort(spark, tables_dir))
+    return R.value_shares(_cohort(spark, tables_dir, lo, hi, classes))
 
 
 FLAG_SHARES_SQL = f"""SELECT 'hypertension' AS flag, hypertension AS value, count(*) AS rows,
@@ -170,18 +178,20 @@ UNION ALL SELECT 'heart_disease', heart_disease, count(*), count(*) / sum(count(
 FROM ({_COHORT_SQL}) GROUP BY heart_disease"""
 
 
-def risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def risk_trend(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+               classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Cohort risk percentage and mean age per five-minute bucket, in time order."""
-    return R.trend(_cohort(spark, tables_dir))
+    return R.trend(_cohort(spark, tables_dir, lo, hi, classes))
 
 
 RISK_TREND_SQL = f"""SELECT to_timestamp(floor(epoch_us(timestamp) / 300000000) * 300) AS bucket_start, count(*) AS rows,
   100 * avg(prediction) AS avg_risk_percent, avg(age) AS mean_age FROM ({_COHORT_SQL}) GROUP BY 1"""
 
 
-def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_predictions(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+                       classes: Sequence[int] = (0, 1)) -> DataFrame:
     """The ten newest cohort predictions with a fixed tie-break."""
-    return R.latest(_cohort(spark, tables_dir))
+    return R.latest(_cohort(spark, tables_dir, lo, hi, classes))
 
 
 _NEWEST_ORDER_SQL = ("timestamp DESC, age ASC NULLS FIRST, hypertension ASC NULLS FIRST, heart_disease ASC NULLS FIRST, "
@@ -201,9 +211,10 @@ PREDICTIONS_NEWEST_FIRST_SQL = f"""SELECT row_number() OVER (ORDER BY {_NEWEST_O
 FROM prediction_log"""
 
 
-def scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scatter_points(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 100,
+                   classes: Sequence[int] = (0, 1)) -> DataFrame:
     """One point per cohort prediction for the age-versus-glucose scatter."""
-    return R.scatter_points(_cohort(spark, tables_dir))
+    return R.scatter_points(_cohort(spark, tables_dir, lo, hi, classes))
 
 
 SCATTER_POINTS_SQL = f"SELECT age, avg_glucose_level, prediction, bmi, smoking_status, gender FROM ({_COHORT_SQL})"
@@ -231,19 +242,51 @@ DUPLICATE_LOG_ROWS_SQL = f"SELECT {_LOG_COLUMNS_SQL}, count(*) AS copies FROM pr
 def dedupe_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite a working copy of the log with each stored row once.
 
-    The job copies the log into its own folder (the input tables are never
-    written), then replaces that copy in place with its distinct rows through
-    :func:`riskline.sources.tables.replace_parquet`, and returns the result.
+    The copy is a versioned table (the input tables are never written), so
+    readers find either the old rows or the new ones, also if the job stops.
     """
     store = fresh_folder(spark, "prediction-store")
-    write_parquet(_log(spark, tables_dir), store)
-    rewrite_log_distinct(spark, store)
-    return read_prediction_log(spark, store)
+    replace_table(_log(spark, tables_dir), store)
+    replace_table(R.distinct_rows(read_table(spark, store)), store)
+    return read_table(spark, store)
 
 
-def rewrite_log_distinct(spark: SparkSession, store: str) -> str:
-    """Replace the log stored at ``store`` by its distinct rows; returns the backup path."""
-    return replace_parquet(spark, R.distinct_rows(read_prediction_log(spark, store)), store)
+DEDUPE_PREDICTION_LOG_SQL = f"SELECT DISTINCT {_LOG_COLUMNS_SQL} FROM prediction_log"
 
 
-DEDUPE_PREDICTION_LOG_SQL = f"SELECT DISTINCT {_LOG_COLUMNS_SQL} FROM prediction_log"
+def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, lo: int = 40, hi: int = 80,
+                              classes: Sequence[int] = (0, 1), out: str | None = None) -> DataFrame:
+    """All dashboard reports for ages ``lo`` to ``hi`` and the predicted ``classes``.
+
+    ``out`` keeps three tables for the dashboard: ``reports``, the ``scatter_points`` of the cohort and its ten
+    ``latest`` predictions. Each is replaced at once, so a viewer never meets a half-written one. The default is a
+    folder of this run.
+    """
+    out = out or fresh_folder(spark, "dashboard")
+    cohort = R.cohort(_log(spark, tables_dir), lo, hi, classes)
+    replace_table(R.scatter_points(cohort), f"{out}/scatter_points")
+    replace_table(R.latest(cohort), f"{out}/latest")
+    replace_table(R.dashboard(cohort), f"{out}/reports")
+    return read_table(spark, f"{out}/reports")
+
+
+def _counts_sql(report: str, extra: str = "") -> str:
+    return f"""SELECT '{report}' AS report, CAST({report} AS VARCHAR) AS item, {extra or "NULL"} AS prediction, 'rows' AS measure,
+  CAST(count(*) AS DOUBLE) AS value FROM c GROUP BY ALL"""
+
+
+def _shares_sql(flag: str) -> str:
+    return f"""{_counts_sql(flag)} UNION ALL
+SELECT '{flag}', CAST({flag} AS VARCHAR), NULL, 'share', count(*) / (SELECT count(*) FROM c) FROM c GROUP BY ALL"""
+
+
+REFRESH_DASHBOARD_REPORTS_SQL = f"""WITH c AS (SELECT *, strftime(time_bucket(INTERVAL 5 MINUTES, timezone('UTC', "timestamp")), '%Y-%m-%d %H:%M') AS b
+  FROM prediction_log WHERE age BETWEEN 40 AND 80 AND prediction IN (0.0, 1.0))
+SELECT 'kpis' AS report, NULL AS item, NULL AS prediction, 'predictions' AS measure, CAST(count(*) AS DOUBLE) AS value FROM c
+UNION ALL SELECT 'kpis', NULL, NULL, 'avg_risk_percent', 100 * avg(prediction) FROM c
+UNION ALL SELECT 'kpis', NULL, NULL, 'mean_age', avg(age) FROM c
+UNION ALL SELECT 'class', NULL, prediction, 'rows', count(*) FROM c GROUP BY ALL
+UNION ALL {_counts_sql("gender", "prediction")} UNION ALL {_counts_sql("smoking_status", "prediction")}
+UNION ALL {_shares_sql("hypertension")} UNION ALL {_shares_sql("heart_disease")}
+UNION ALL SELECT 'trend', b, NULL, 'avg_risk_percent', 100 * avg(prediction) FROM c GROUP BY ALL
+UNION ALL SELECT 'trend', b, NULL, 'mean_age', avg(age) FROM c GROUP BY ALL"""

@@ -15,17 +15,17 @@ from riskline.operators import features as feat
 from riskline.operators import forest as rf
 from riskline.operators import intake as I
 from riskline.operators import metrics as M
-from riskline.operators import profile
-from riskline.operators.records import with_holdout
+from riskline.operators import profile, scoring
+from riskline.operators.records import preview, with_holdout
 from riskline.operators.reshape import melt
 from riskline.plans import intake as intake_plans
-from riskline.plans.artifacts import prepare, prepared, train, trained
+from riskline.plans.artifacts import Artifacts, feature_rows, prepare, prepared, saved_forest, train, trained
 from riskline.schemas import CATEGORIES, FEATURE_TABLE_COLUMNS, FLAGS, NUMERIC, WIRE_FIELDS
-from riskline.sources.tables import read_patient_records, read_topic_capture, table_path
+from riskline.sources.tables import read_patient_records, read_prediction_log, read_topic_capture, table_path
 
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(prepared(spark, tables_dir).feature_table)
+    return feature_rows(spark, tables_dir, prepared(spark, tables_dir))
 
 
 def prepare_patient_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +65,32 @@ def train_stroke_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     art = trained(spark, tables_dir)
-    rows = _labelled_split(spark.read.parquet(art.feature_table)).where("holdout").select("patient_id", "stroke", "features")
-    return rf.score(rf.load_forest(art.forest), rows)
+    return _scored_holdout(spark, tables_dir, art)
+
+
+def _scored_holdout(spark: SparkSession, tables_dir: str, art: Artifacts) -> DataFrame:
+    rows = _labelled_split(feature_rows(spark, tables_dir, art)).where("holdout")
+    return rf.score(rf.load_forest(art.forest), rows.select("patient_id", "stroke", "features"))
+
+
+def assess_saved_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the forest that was saved last does on the hold-out share of these records.
+
+    One row: the ``version``, its ``training_rows``, ``holdout_rows``, ``recall`` and ``specificity``. Nothing is
+    fitted, so after retraining, or from another application, versions can be compared on the same rows.
+    """
+    art = saved_forest(spark, tables_dir)
+    if art is None:
+        raise FileNotFoundError("no forest has been saved yet")
+    trained_on = spark.read.parquet(art.training_classes).agg(F.sum("rows").alias("training_rows"))
+    return trained_on.crossJoin(M.confusion(_scored_holdout(spark, tables_dir, art))).select(
+        F.lit(art.version).alias("version"), "training_rows", F.col("rows").alias("holdout_rows"),
+        M.recall().alias("recall"), M.specificity().alias("specificity"))
+
+
+def holdout_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, recall, specificity and precision on the hold-out at each probability threshold in percent."""
+    return M.threshold_curve(_holdout_scores(spark, tables_dir))
 
 
 def forest_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +120,28 @@ def holdout_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_patient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability and predicted class of every prepared record."""
     art = trained(spark, tables_dir)
-    rows = spark.read.parquet(art.feature_table).select("patient_id", "features")
+    rows = feature_rows(spark, tables_dir, art).select("patient_id", "features")
     return rf.score(rf.load_forest(art.forest), rows).select("patient_id", "probability", "prediction")
 
 
+def rescore_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prediction log with the class that the forest saved last gives each row now."""
+    art = trained(spark, tables_dir)
+    log = read_prediction_log(spark, table_path(tables_dir, "prediction_log"))
+    return scoring.rescore(log, feat.load_state(art.state), rf.load_forest(art.forest))
+
+
+def preview_patient_records(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """``n`` records as stored and ``n`` as cleaned for the model, for a check by eye."""
+    same = ["age", "hypertension", "heart_disease", "avg_glucose_level"]
+    before = read_patient_records(spark, table_path(tables_dir, "patient_records")).select(
+        F.lit("before").alias("stage"), *same, F.col("bmi").alias("bmi_text"), F.lit(None).cast("double").alias("bmi"),
+        *CATEGORIES)
+    after = _feature_table(spark, tables_dir).select(
+        F.lit("after").alias("stage"), *same, F.lit(None).cast("string").alias("bmi_text"), "bmi", *CATEGORIES)
+    return preview(before, before.columns, n).union(preview(after, after.columns, n))
+
+
 def _capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_capture(spark, table_path(tables_dir, "intake_messages"))
 

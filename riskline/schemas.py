@@ -59,6 +59,16 @@ PREDICTION_LOG = T.StructType([
 ])
 PREDICTION_LOG_COLUMNS = [f.name for f in PREDICTION_LOG.fields]
 
+# The scorer's own log: one row per message scored and stored.
+SCORED_MESSAGES = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("prediction", T.DoubleType()),
+    T.StructField("scored_at", T.TimestampType()),
+])
+
 # Model inputs.
 NUMERIC = ["age", "avg_glucose_level", "bmi"]
 FLAGS = ["hypertension", "heart_disease"]

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskline.schemas import PATIENT_RECORDS, PREDICTION_LOG, TOPIC_ROWS
+from riskline.schemas import PATIENT_RECORDS, PREDICTION_LOG, SCORED_MESSAGES, TOPIC_ROWS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -29,6 +27,11 @@ def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PREDICTION_LOG).parquet(path)
 
 
+def read_scored_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The scorer's log of the messages it has scored."""
+    return spark.read.schema(SCORED_MESSAGES).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
     """Write a table; ``overwrite`` replaces it."""
@@ -36,27 +39,3 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def replace_parquet(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` with ``df`` by renaming a finished copy into place.
-
-    ``df`` may read from ``path`` itself. The new rows are written in full to
-    a sibling folder first; only then is the old folder renamed aside and the
-    new one renamed onto ``path``, so readers never see a half-written table.
-    The previous rows are kept at the returned backup path for the caller to
-    inspect or remove.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tag = uuid.uuid4().hex[:12]
-    staged = f"{path.rstrip('/')}.staged-{tag}"
-    backup = f"{path.rstrip('/')}.replaced-{tag}"
-    df.write.mode("errorifexists").parquet(staged)
-    if fs.exists(target) and not fs.rename(target, jvm.org.apache.hadoop.fs.Path(backup)):
-        raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise RuntimeError(f"could not move the new table onto {path}")
-    return backup

@@ -12,7 +12,7 @@ import pytest
 
 from riskline.config import build_session
 
-TABLES = ["patient_records", "intake_messages", "prediction_log"]
+TABLES = ["patient_records", "intake_messages", "prediction_log", "scored_messages"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
