@@ -11,7 +11,7 @@ nulls.
 from pyspark.sql import Column, functions as F, types as T
 
 from riskline.functions.text import is_missing
-from riskline.schemas import WIRE, WIRE_FIELDS
+from riskline.schemas import TEXT_FIELDS, WIRE, WIRE_FIELDS
 
 _AS_TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 #: Number text that senders of text mean as a number: no exponent, and digits around a point.
@@ -31,24 +31,42 @@ def decode_wire(value: Column) -> Column:
     a JSON object gives a struct of nulls. Select the fields in a later
     projection with :func:`wire_fields` so that each message is parsed once.
     """
+    return _only_object(value, WIRE)
+
+
+def _only_object(value: Column, kind: T.DataType) -> Column:
+    """The JSON object that is all there is in ``value``, read as ``kind``.
+
+    The JSON reader stops at the end of the first value. Inside an array, text after the object is an error or another
+    element, so it shows.
+    """
     text = _text(value)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, WIRE, _STRICT))
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), _STRICT)
+    return F.when(F.is_valid_utf8(text), F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
 def wire_fields(decoded: Column, value: Column) -> list:
     """The seven typed fields of a :func:`decode_wire` struct, as named columns.
 
     Spark reads the strings "NaN" and "Infinity" into a double field, but
-    only a bare number counts, so for the rare special glucose values the
-    field's raw JSON text is checked: a bare NaN reads back quoted, a JSON
-    string unquoted. The check runs only on special values.
+    only a bare ``NaN``, ``Infinity`` or ``-Infinity`` counts, and it rewrites
+    numbers in text fields (``28.10`` as 28.1). Both show in the message text,
+    which is searched only where a field holds such a value.
     """
-    g = decoded["avg_glucose_level"]
-    raw = F.from_json(_text(value), _AS_TEXT_MAP, _STRICT)["avg_glucose_level"]
-    special = F.isnan(g) | (F.abs(g) == F.lit(float("inf")))
-    glucose = F.when(special & ~raw.startswith('"'), F.lit(None).cast("double")).otherwise(g)
-    return [(glucose if name == "avg_glucose_level" else decoded[name]).alias(name)
-            for name in WIRE_FIELDS]
+    text = _text(value)
+
+    def typed(name: str) -> Column:
+        field, at = decoded[name], rf'(?<!\\)"{name}"\s*:\s*'
+        if name == "avg_glucose_level":
+            special = F.isnan(field) | (F.abs(field) == F.lit(float("inf")))
+            return F.when(special & ~text.rlike(at + "(NaN|-?Infinity)"), F.lit(None).cast("double")).otherwise(field)
+        if name not in TEXT_FIELDS:
+            return field
+        number = F.regexp_extract(text, at + "(-?[0-9][0-9.eE+-]*)", 1)
+        return F.when(field.rlike("^-?[0-9]") & (number.try_cast("double") == field.try_cast("double")), number) \
+            .otherwise(field)
+
+    return [typed(name).alias(name) for name in WIRE_FIELDS]
 
 
 def json_entries(value: Column) -> Column:
@@ -57,8 +75,7 @@ def json_entries(value: Column) -> Column:
     A key sent with JSON null maps to null, so presence and nullness can be
     told apart. Compute it once per row and pass it to :func:`wire_field_status`.
     """
-    text = _text(value)
-    return F.when(F.is_valid_utf8(text), F.from_json(text, _AS_TEXT_MAP, _STRICT))
+    return _only_object(value, _AS_TEXT_MAP)
 
 
 def typed_json(value: Column) -> Column:

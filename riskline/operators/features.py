@@ -17,17 +17,15 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (Imputer, OneHotEncoder, StandardScaler, StringIndexer,
-                                VectorAssembler)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import (Imputer, ImputerModel, OneHotEncoder, StandardScaler, StandardScalerModel, StringIndexer,
+                                StringIndexerModel, VectorAssembler)
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riskline.functions.text import is_missing, parse_decimal_text
 from riskline.operators.reshape import melt
 from riskline.schemas import CATEGORIES, FLAGS, NUMERIC
 
-IDX = [f"{c}_idx" for c in CATEGORIES]
-ENC = [f"{c}_enc" for c in CATEGORIES]
 _FILLED_BMI = "bmi_filled"
 
 
@@ -44,16 +42,44 @@ def split_usable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, records.where(~F.coalesce(ok, F.lit(False)))
 
 
-def feature_pipeline() -> Pipeline:
-    """Unfitted stages: imputer, indexers, encoders, numeric assembly, scaler, final assembly."""
+def _encoders(categories: list[str]) -> list:
+    """Unfitted indexer and one-hot encoder of the given categories, if there are any."""
+    if not categories:
+        return []
+    indexes, encodings = ([f"{c}_{kind}" for c in categories] for kind in ("idx", "enc"))
+    return [StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep",
+                          stringOrderType="frequencyDesc"),
+            OneHotEncoder(inputCols=indexes, outputCols=encodings, dropLast=True)]
+
+
+def _labelled(rows: DataFrame, categories: list[str], **more) -> tuple[list[str], dict]:
+    """The categories that have a label in some row, and the values of further aggregates over the same pass."""
+    found = rows.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in categories],
+                     *[value.alias(name) for name, value in more.items()]).first().asDict()
+    return [c for c in categories if found[c]], found
+
+
+def _with_unlabelled(encoded: DataFrame, categories: list[str]) -> DataFrame:
+    """Add index 0 and an encoding of width 0 for categories that had no label when the encoders were fitted."""
+    for c in categories:
+        if f"{c}_enc" not in encoded.columns:
+            encoded = encoded.withColumns({f"{c}_idx": F.lit(0.0),
+                                           f"{c}_enc": array_to_vector(F.array().cast("array<double>"))})
+    return encoded
+
+
+def feature_pipeline(categories: list[str] = CATEGORIES) -> Pipeline:
+    """Unfitted stages: imputer, indexers, encoders, numeric assembly, scaler, final assembly.
+
+    ``categories`` are those that have labels; the encoders cannot be fitted on others.
+    """
     return Pipeline(stages=[
         Imputer(inputCols=["bmi"], outputCols=[_FILLED_BMI], strategy="mean"),
-        StringIndexer(inputCols=CATEGORIES, outputCols=IDX, handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=IDX, outputCols=ENC, dropLast=True),
+        *_encoders(categories),
         VectorAssembler(inputCols=["age", "avg_glucose_level", _FILLED_BMI], outputCol="num_features"),
         StandardScaler(inputCol="num_features", outputCol="scaled_num_features", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["scaled_num_features", *FLAGS, *ENC], outputCol="features"),
+        VectorAssembler(inputCols=["scaled_num_features", *FLAGS, *[f"{c}_enc" for c in categories]],
+                        outputCol="features"),
     ])
 
 
@@ -69,9 +95,10 @@ def fit_state(kept: DataFrame, persist: bool = True) -> PipelineModel:
     if persist:
         inputs = inputs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if inputs.where(~is_missing(F.col("bmi"))).limit(1).count() == 0:
+        labelled, found = _labelled(inputs, CATEGORIES, known_bmi=F.max(~is_missing(F.col("bmi"))))
+        if not found["known_bmi"]:
             raise ValueError("cannot impute bmi: no kept row has a known value")
-        return feature_pipeline().fit(inputs)
+        return feature_pipeline(labelled).fit(inputs)
     finally:
         if persist:
             inputs.unpersist()
@@ -87,9 +114,8 @@ def load_state(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _stages(state: PipelineModel):
-    imputer, indexer, encoder, num_assembler, scaler, final = state.stages
-    return imputer, indexer, encoder, num_assembler, scaler, final
+def _stage(state: PipelineModel, kind: type):
+    return next((stage for stage in state.stages if isinstance(stage, kind)), None)
 
 
 def encode_and_scale(state: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -98,8 +124,7 @@ def encode_and_scale(state: PipelineModel, rows: DataFrame) -> DataFrame:
     Rows must already have non-missing numerics (the imputer then changes
     nothing). Flags may be null because they are not assembled here.
     """
-    imputer, indexer, encoder, num_assembler, scaler, _ = _stages(state)
-    return PipelineModel(stages=[imputer, indexer, encoder, num_assembler, scaler]).transform(rows)
+    return _with_unlabelled(PipelineModel(stages=state.stages[:-1]).transform(rows), CATEGORIES)
 
 
 def apply_state(state: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -120,26 +145,26 @@ def state_table(spark: SparkSession, state: PipelineModel) -> DataFrame:
     The state is small (a mean, six moments and the label vocabularies), so
     it is read from the fitted stages and turned into a DataFrame.
     """
-    imputer, indexer, _, _, scaler, _ = _stages(state)
-    surrogate = imputer.surrogateDF.first()["bmi"]
+    scaler = _stage(state, StandardScalerModel)
+    surrogate = _stage(state, ImputerModel).surrogateDF.first()["bmi"]
     rows = [("impute_mean", "bmi", "", float(surrogate))]
     for i, c in enumerate(NUMERIC):
         rows.append(("scale_mean", c, "", float(scaler.mean[i])))
         rows.append(("scale_stddev", c, "", float(scaler.std[i])))
-    for c, labels in zip(CATEGORIES, indexer.labelsArray):
+    for c, labels in vocabulary(state).items():
         rows += [("label", c, lab, float(i)) for i, lab in enumerate(labels)]
     return spark.createDataFrame(rows, "kind string, column string, label string, value double")
 
 
 def vocabulary(state: PipelineModel) -> dict[str, list[str]]:
     """Fitted labels per category, in index order."""
-    _, indexer, *_ = _stages(state)
-    return dict(zip(CATEGORIES, indexer.labelsArray))
+    indexer = _stage(state, StringIndexerModel)
+    return dict.fromkeys(CATEGORIES, []) | (dict(zip(indexer.getInputCols(), indexer.labelsArray)) if indexer else {})
 
 
 def scale_mean(state: PipelineModel, column: str) -> float:
     """The fitted scaling mean of one numeric column."""
-    *_, scaler, _ = _stages(state)
+    scaler = _stage(state, StandardScalerModel)
     return float(scaler.mean[NUMERIC.index(column)])
 
 
@@ -157,12 +182,8 @@ def category_index(records: DataFrame, columns: list[str] = CATEGORIES) -> DataF
 
 def one_hot_all_rows(records: DataFrame, columns: list[str] = CATEGORIES) -> DataFrame:
     """One-hot arrays of each record's labels over the vocabulary fitted on all rows."""
-    indexer = StringIndexer(inputCols=columns, outputCols=[f"{c}_idx" for c in columns],
-                            handleInvalid="keep", stringOrderType="frequencyDesc").fit(records)
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns],
-                            outputCols=[f"{c}_enc" for c in columns], dropLast=True)
-    indexed = indexer.transform(records)
-    encoded = encoder.fit(indexed).transform(indexed)
+    encoders = Pipeline(stages=_encoders(_labelled(records, columns)[0]))
+    encoded = _with_unlabelled(encoders.fit(records).transform(records), columns)
     return as_arrays(encoded, [f"{c}_enc" for c in columns])
 
 

@@ -102,10 +102,12 @@ def field_health(capture: DataFrame) -> DataFrame:
     """Per wire field: messages where it is valid, JSON null, absent or of the wrong type."""
     columns = [f"{n}__status" for n in WIRE_FIELDS]
     statuses = field_statuses(capture).where("is_object").select(*MESSAGE_KEY, *columns).distinct()
-    long = melt(statuses, columns, name="field", value="status")
-    return (long.groupBy(F.regexp_replace("field", "__status$", "").alias("field"))
-                .agg(*[F.count_if(F.col("status") == s).alias(s)
-                       for s in ("valid", "null_value", "absent", "wrong_type")]))
+    kinds = ("valid", "null_value", "absent", "wrong_type")
+    counts = statuses.agg(*[F.struct(*[F.count_if(F.col(c) == kind).alias(kind) for kind in kinds]).alias(c)
+                            for c in columns])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("field"), *[F.col(f"{c}.{kind}").alias(kind) for kind in kinds])
+        for name, c in zip(WIRE_FIELDS, columns)])))
 
 
 def rejection_reasons(capture: DataFrame, keep: list[str] | None = None,
