@@ -13,7 +13,6 @@ from riskline.llm.tables import stored
 FULL_EDITS_CHARS = 40
 DENSE_SEGMENT = 20
 BROADCAST_KEYS = 200_000
-LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -72,14 +71,18 @@ def _segments(line: Column, edits: int) -> Column:
 
 
 def _letters_left(line: Column, edits: int) -> Column:
-    """Hashes of a line reduced to one class of letters, for each class.
+    """Hashes of a line reduced to one class of characters, for each class; classes deal out all code points.
 
     An edit touches at most two classes, so among ``2 * edits + 1`` classes
     lines within ``edits`` edits have one reduced line in common.
     """
     classes = 2 * edits + 1
-    return F.array(*[
-        F.xxhash64(F.lit(k), F.regexp_replace(line, f"[^{LETTERS[k::classes]}]", "")) for k in range(classes)])
+
+    def reduced(chars: Column, k: int) -> Column:
+        return F.xxhash64(F.lit(k), F.array_join(F.filter(chars, lambda c: F.ascii(c) % classes == k), ""))
+
+    return F.get(F.transform(F.array(F.split(line, "")), lambda chars: F.array(
+        *[reduced(chars, k) for k in range(classes)])), F.lit(0))
 
 
 def _letter_difference(a: Column, b: Column) -> Column:
@@ -105,7 +108,29 @@ def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return lines.join(keys, "key", "left_semi").select("key", "crc", "line").distinct()
 
 
-def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0) -> DataFrame:
+def _near(pairs: DataFrame, lines: DataFrame, edits: int, full_chars: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of keys whose lines are near each other, as (key, crc) of either side."""
+    pairs = stored(pairs, "line-pairs")
+    texts = stored(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "line-texts")
+    sides = [texts.select(F.col("key").alias(s), F.col("crc").alias(f"crc_{s}"), F.col("line").alias(f"line_{s}"))
+             for s in ("a", "b")]
+    # The split lines are bound once by the lambda, not split again for every character.
+    split = F.array(F.struct(F.split("line_a", "").alias("a"), F.split("line_b", "").alias("b")))
+
+    def within(most: int) -> Column:
+        return F.exists(split, lambda chars: within_edits(chars["a"], chars["b"], most))
+
+    share, near = F.least(F.char_length("line_a"), F.char_length("line_b")) * edits, within(edits)
+    for fewer in range(edits - 1, 0, -1):
+        near = F.when(share < full_chars * (fewer + 1), within(fewer)).otherwise(near)
+    return (
+        pairs.join(sides[0], "a").join(sides[1], "b")
+        .where(_letter_difference(F.col("line_a"), F.col("line_b")) <= 2 * edits)
+        .where(near)
+        .select("a", "crc_a", "b", "crc_b"))
+
+
+def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0, firsts: DataFrame | None = None) -> DataFrame:
     """Pairs of different lines within ``edits`` edits, as (key, crc) of either side.
 
     If the shorter line of a pair has fewer than ``full_chars`` characters, it
@@ -113,7 +138,12 @@ def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0) -> DataFram
 
     Where more than ``DENSE_SEGMENT`` lines meet in a segment, such as variants
     of one template, they are matched by what is left of them without most
-    letters instead, which differs between almost all of them.
+    characters instead, which differs between almost all of them.
+
+    With ``firsts`` (``key``, ``crc`` and the place ``first``), each line that has
+    an earlier partner is sure to be in a pair with one, but not with all: lines
+    near the earliest of those they are matched with are not compared with each
+    other. A template with many variants then costs a few pairs a line.
     """
     lines = lines.where(F.char_length("line") * edits >= full_chars)
     keyed = (
@@ -128,34 +158,24 @@ def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0) -> DataFram
     sparse = met.where(F.greatest("found", "seekers") <= DENSE_SEGMENT)
     pairs = (
         sparse.where("looks").select("segment", F.col("key").alias("a"))
-        .join(sparse.where("not looks").select("segment", F.col("key").alias("b")), "segment"))
-    dense = met.where(F.greatest("found", "seekers") > DENSE_SEGMENT).select("key").distinct()
-    left = stored(
-        _texts(lines, dense).select("key", F.char_length("line").alias("size"),
-                                    F.explode(_letters_left(F.col("line"), edits)).alias("left")), "line-letters")
-    variants = left.select("left", F.col("key").alias("a"), F.col("size").alias("size_a")).join(
+        .join(sparse.where("not looks").select("segment", F.col("key").alias("b")), "segment").select("a", "b"))
+    dense = _texts(lines, met.where(F.greatest("found", "seekers") > DENSE_SEGMENT).select("key").distinct())
+    dense = dense.join(firsts.select("key", "crc", "first"), ["key", "crc"]) if firsts else dense.withColumn("first", F.lit(0))
+    left = stored(dense.select("key", "first", F.char_length("line").alias("size"),
+                               F.explode(_letters_left(F.col("line"), edits)).alias("left")), "line-letters")
+    seekers, settled = left, None
+    if firsts:
+        earliest = left.groupBy("left").agg(F.min(F.struct("first", "key")).alias("earliest"))
+        settled = stored(_near(left.join(earliest, "left").select(F.col("key").alias("a"), F.col("earliest.key").alias("b"))
+                               .where("a != b").distinct(), lines, edits, full_chars), "lines-settled")
+        seekers = left.join(settled.select(F.col("a").alias("key")).distinct(), "key", "left_anti")
+    variants = seekers.select("left", F.col("key").alias("a"), F.col("size").alias("size_a")).join(
         left.select("left", F.col("key").alias("b"), F.col("size").alias("size_b")), "left").where(
         F.abs(F.col("size_a") - F.col("size_b")) <= edits)
-    pairs = stored(
-        pairs.select("a", "b").union(variants.select("a", "b")).where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    texts = stored(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "line-texts")
-    sides = [texts.select(F.col("key").alias(s), F.col("crc").alias(f"crc_{s}"), F.col("line").alias(f"line_{s}"))
-             for s in ("a", "b")]
-    # The split lines are bound once by the lambda, not split again for every character.
-    split = F.array(F.struct(F.split("line_a", "").alias("a"), F.split("line_b", "").alias("b")))
-
-    def within(most: int) -> Column:
-        return F.exists(split, lambda chars: within_edits(chars["a"], chars["b"], most))
-
-    share, near = F.least(F.char_length("line_a"), F.char_length("line_b")) * edits, within(edits)
-    for fewer in range(edits - 1, 0, -1):
-        near = F.when(share < full_chars * (fewer + 1), within(fewer)).otherwise(near)
-    return (
-        pairs.join(sides[0], "a").join(sides[1], "b")
-        .where(_letter_difference(F.col("line_a"), F.col("line_b")) <= 2 * edits)
-        .where(near)
-        .select("a", "crc_a", "b", "crc_b"))
+    found = _near(
+        pairs.union(variants.select("a", "b")).where("a != b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), lines, edits, full_chars)
+    return found.union(settled) if settled else found
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -181,7 +201,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, id_col: str = "doc_id", text
     places = stored(lines.select("id", "doc_key", "at", "key", "crc"), "line-places")
     place = F.struct("id", "doc_key", "at")
     firsts = places.groupBy("key", "crc").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    pairs = similar_lines(lines, edits, FULL_EDITS_CHARS)
+    pairs = similar_lines(lines, edits, FULL_EDITS_CHARS, firsts)
     first_a, first_b = (firsts.select(F.col("key").alias(s), F.col("crc").alias(f"crc_{s}"),
                                       F.col("first").alias(f"first_{s}")) for s in ("a", "b"))
     later_b = F.col("first_a") < F.col("first_b")
