@@ -8,7 +8,9 @@ after it is masked, so they are found from the whole corpus and masked too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +28,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{3,}")
+TERM = re.compile(r"[^\W\d_]{2,}")
 FILTER_BITS = 1 << 22
 CONTEXT_CHARS = 80
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -144,14 +146,21 @@ def revealing_terms(texts: DataFrame, least_contexts: int = 3, disclosure: float
     known = texts.sparkSession.sparkContext.broadcast(_filter(together))
 
     def appearances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The terms in question that each text holds."""
         wanted = np.unpackbits(known.value).tobytes()
         for batch in batches:
-            seen = [(term, _hash(text)) for text in batch["text"].unique()
-                    for term in set(map(str.lower, TERM.findall(text))) if wanted[_slot(term)]]
-            yield pd.DataFrame(seen, columns=["term", "text"])
+            seen = [(_hash(text), [term for term in set(map(str.lower, TERM.findall(text))) if wanted[_slot(term)]])
+                    for text in batch["text"].unique()]
+            yield pd.DataFrame([row for row in seen if row[1]], columns=["text", "terms"])
 
-    everywhere = texts.mapInPandas(appearances, "term string, text long").distinct().groupBy("term").agg(
-        F.count("*").alias("texts"))
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counted = Counter(chain.from_iterable(batch["terms"]))
+            yield pd.DataFrame({"term": list(counted), "texts": list(counted.values())})
+
+    everywhere = (
+        texts.mapInPandas(appearances, "text long, terms array<string>").dropDuplicates(["text"])
+        .mapInPandas(counts, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts")))
     size = texts.select(F.xxhash64("text")).distinct().count()
     share = F.col("both") / F.col("texts")
     rarity = F.greatest(F.ln(F.lit(max(size, 2)) / F.col("holders")), F.lit(1e-9))
