@@ -193,32 +193,37 @@ def _decoder(spec: bytes) -> TokenDecoder:
     return TokenDecoder(spec)
 
 
-def token_codec(spark: SparkSession, path: str | None = None):
-    """Two column functions: ``encode(text)`` gives an array of ids, ``decode(ids)`` the text again.
+class Vocabulary:
+    """A tokenizer file that the driver has read and sends along; workers build encoder and decoder once.
 
-    ``path`` is a tokenizer file, by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. The
-    driver reads it and sends it along. Null counts as an empty text, which has no tokens; texts of any length are
-    encoded whole.
+    ``path`` is by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Functions that run on the
+    workers can use ``encoder`` and ``decoder``, so that ids they only summarise never leave the worker.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
-        spec = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(spec.value)
-        for texts in batches:
-            yield pd.Series([encoder.encode(text) for text in texts], dtype=object)
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+            self._spec = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = _decoder(spec.value)
-        for rows in batches:
-            yield pd.Series([decoder.decode(ids) for ids in rows], dtype=object)
+    def encoder(self) -> BytePairEncoder:
+        return _encoder(self._spec.value)
 
-    def encode_text(text: Column) -> Column:
-        return encode(F.coalesce(text, F.lit("")))
+    def decoder(self) -> TokenDecoder:
+        return _decoder(self._spec.value)
 
-    def decode_ids(ids: Column) -> Column:
-        return decode(F.coalesce(ids, F.array().cast("array<int>")))
+    def encode(self, text: Column) -> Column:
+        """Array of the ids of a text. Null counts as an empty text, which has none; long texts are encoded whole."""
+        @F.pandas_udf("array<int>")
+        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                yield pd.Series([self.encoder().encode(text) for text in texts], dtype=object)
 
-    return encode_text, decode_ids
+        return encoded(F.coalesce(text, F.lit("")))
+
+    def decode(self, ids: Column) -> Column:
+        """The text that an array of ids stands for; null counts as an empty array."""
+        @F.pandas_udf("string")
+        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for rows in batches:
+                yield pd.Series([self.decoder().decode(row) for row in rows], dtype=object)
+
+        return decoded(F.coalesce(ids, F.array().cast("array<int>")))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm.bpe import token_codec
+from riskline.llm.bpe import Vocabulary
 from riskline.llm.exact_dedup import exact_duplicates
 from riskline.llm.language import fit_languages, languages
 from riskline.llm.line_dedup import repeated_lines
@@ -132,10 +136,18 @@ def repeated_line_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    encode, decode = token_codec(spark)
-    return (
-        read_documents(spark, tables_dir).select("doc_id", encode(F.col("text")).alias("ids"))
-        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
-    )
+    vocabulary = Vocabulary(spark)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = vocabulary.encoder(), vocabulary.decoder()
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encoder.encode(text)
+                written = ",".join(map(str, ids.tolist())), decoder.decode(ids)
+                rows.append((len(ids), *[sha256(part.encode()).hexdigest() for part in written]))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    text = F.coalesce("text", F.lit(""))
+    return read_documents(spark, tables_dir).select("doc_id", digests(text).alias("found")).select("doc_id", "found.*")

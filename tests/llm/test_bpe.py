@@ -2,12 +2,14 @@
 
 import os
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskline.llm.bpe import BytePairEncoder, TokenDecoder, token_codec
+from riskline.llm.bpe import BytePairEncoder, TokenDecoder, Vocabulary
+from riskline.llm.jobs import encoded_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["ing", "th", "er", "a", "aa", "  ", "\n", "'s", "İ", "中文", "<|endoftext|>", "<|endof", "é", "\x00", "1", "²", "_"]
@@ -46,10 +48,19 @@ def test_ids_that_cut_a_character_decode_as_in_the_library(library, ours):
 
 def test_columns_with_nulls_empty_and_long_texts(spark, library):
     texts = [None, "", "same", "same", "no blank" * 50_000]
-    encode, decode = token_codec(spark)
+    vocabulary = Vocabulary(spark)
     rows = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "id int, text string, ids string")
-    found = rows.select("id", encode(F.col("text")).alias("ids")).select("id", "ids", decode(F.col("ids")).alias("back"))
+    found = rows.select("id", vocabulary.encode(F.col("text")).alias("ids")).select("id", "ids", vocabulary.decode(F.col("ids")).alias("back"))
     for row in found.collect():
         assert row.back == (texts[row.id] or "")
         assert row.ids == library.encode(texts[row.id] or "", add_special_tokens=False).ids
     assert found.limit(0).count() == 0
+
+
+def test_digests_of_a_table(spark, library, tmp_path):
+    texts = {1: None, 2: "", 3: "Some text <|endoftext|>  twice", 4: "Some text <|endoftext|>  twice"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in encoded_documents(spark, str(tmp_path)).collect():
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert tuple(row)[1:] == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                                  sha256((texts[row.doc_id] or "").encode()).hexdigest())
