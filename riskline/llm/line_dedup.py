@@ -70,14 +70,11 @@ def _segments(line: Column, edits: int) -> Column:
     return F.array(*own, *looked_up)
 
 
-def _letters_left(line: Column, edits: int) -> Column:
+def _by_class(line: Column, classes: int) -> Column:
     """Hashes of a line reduced to one class of characters, for each class; classes deal out all code points.
 
-    An edit touches at most two classes, so among ``2 * edits + 1`` classes
-    lines within ``edits`` edits have one reduced line in common.
+    An edit touches at most two classes.
     """
-    classes = 2 * edits + 1
-
     def reduced(chars: Column, k: int) -> Column:
         return F.xxhash64(F.lit(k), F.array_join(F.filter(chars, lambda c: F.ascii(c) % classes == k), ""))
 
@@ -85,6 +82,20 @@ def _letters_left(line: Column, edits: int) -> Column:
         *[reduced(chars, k) for k in range(classes)])), F.lit(0))
 
 
+def _signature(line: Column) -> Column:
+    """Four bits of the hash of each of 16 classes."""
+    return F.aggregate(_by_class(line, 16), F.lit(0).cast("long"),
+                       lambda bits, part: F.shiftleft(bits, 4).bitwiseOR(part.bitwiseAND(F.lit(15))))
+
+
+def _classes_apart(a: Column, b: Column) -> Column:
+    """In how many classes two signatures differ: at most twice the number of edits between their lines."""
+    bits = a.bitwiseXOR(b)
+    for shift in (1, 2):
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+
 def _letter_difference(a: Column, b: Column) -> Column:
     """How far the counts of some common letters are apart in all; an edit changes this by two at most."""
     def count(line: Column, letter: str) -> Column:
@@ -138,7 +149,9 @@ def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0, firsts: Dat
 
     Where more than ``DENSE_SEGMENT`` lines meet in a segment, such as variants
     of one template, they are matched by what is left of them without most
-    characters instead, which differs between almost all of them.
+    characters instead: of ``2 * edits + 1`` classes of characters, two near
+    lines have one in common. Signatures of finer classes then rule out most
+    lines that are further apart before any pair is made.
 
     With ``firsts`` (``key``, ``crc`` and the place ``first``), each line that has
     an earlier partner is sure to be in a pair with one, but not with all: lines
@@ -161,17 +174,19 @@ def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0, firsts: Dat
         .join(sparse.where("not looks").select("segment", F.col("key").alias("b")), "segment").select("a", "b"))
     dense = _texts(lines, met.where(F.greatest("found", "seekers") > DENSE_SEGMENT).select("key").distinct())
     dense = dense.join(firsts.select("key", "crc", "first"), ["key", "crc"]) if firsts else dense.withColumn("first", F.lit(0))
-    left = stored(dense.select("key", "first", F.char_length("line").alias("size"),
-                               F.explode(_letters_left(F.col("line"), edits)).alias("left")), "line-letters")
+    left = stored(dense.select("key", "first", _signature(F.col("line")).alias("signature"), F.char_length("line").alias("size"),
+                               F.explode(_by_class(F.col("line"), 2 * edits + 1)).alias("left")), "line-letters")
     seekers, settled = left, None
     if firsts:
         earliest = left.groupBy("left").agg(F.min(F.struct("first", "key")).alias("earliest"))
         settled = stored(_near(left.join(earliest, "left").select(F.col("key").alias("a"), F.col("earliest.key").alias("b"))
                                .where("a != b").distinct(), lines, edits, full_chars), "lines-settled")
         seekers = left.join(settled.select(F.col("a").alias("key")).distinct(), "key", "left_anti")
-    variants = seekers.select("left", F.col("key").alias("a"), F.col("size").alias("size_a")).join(
-        left.select("left", F.col("key").alias("b"), F.col("size").alias("size_b")), "left").where(
-        F.abs(F.col("size_a") - F.col("size_b")) <= edits)
+    a, b = (rows.select("left", F.col("key").alias(s), F.col("size").alias(f"size_{s}"), F.col("signature").alias(f"signature_{s}"))
+            for rows, s in ((seekers, "a"), (left, "b")))
+    variants = a.join(b, "left").where(
+        (F.abs(F.col("size_a") - F.col("size_b")) <= edits)
+        & (_classes_apart(F.col("signature_a"), F.col("signature_b")) <= 2 * edits))
     found = _near(
         pairs.union(variants.select("a", "b")).where("a != b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), lines, edits, full_chars)
