@@ -2,7 +2,7 @@
 
 from riskline.plans import intake, log, model, records
 from riskline.streaming import jobs as streams
-from riskline.streaming import service
+from riskline.streaming import chain, service, upkeep
 
 JOBS = {
     # Raw patient records.
@@ -79,6 +79,8 @@ JOBS = {
     "score_patient_records": model.score_patient_records,
     "rescore_prediction_log": model.rescore_prediction_log,
     "preview_patient_records": model.preview_patient_records,
+    "tune_stroke_forest": model.tune_stroke_forest,
+    "forest_input_importance": model.forest_input_importance,
     "message_feature_vectors": model.message_feature_vectors,
     "unseen_category_counts": model.unseen_category_counts,
     "glucose_drift_by_day": model.glucose_drift_by_day,
@@ -92,4 +94,7 @@ JOBS = {
     "risk_trend_stream": streams.risk_trend_stream,
     "intake_volume_per_minute": streams.intake_volume_per_minute,
     "streaming_category_counts": streams.streaming_category_counts,
+    "maintain_dashboard_totals": streams.maintain_dashboard_totals,
+    "repair_scoring_log": upkeep.repair_scoring_log,
+    "run_records_to_reports": chain.run_records_to_reports,
 }

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
@@ -46,15 +51,58 @@ def weight_column(df: DataFrame, label: str = "stroke") -> tuple[DataFrame, dict
 
 
 def train(rows: DataFrame, label: str = "stroke", features: str = "features",
-          weight: str = "weight", trees: int = 100, seed: int = 42) -> RandomForestClassificationModel:
+          weight: str = "weight", trees: int = 100, seed: int = 42, max_depth: int = 5) -> RandomForestClassificationModel:
     """Fit a weighted random forest; other settings stay at MLlib's defaults."""
     data = rows.select(as_vector(rows, features).alias("features"),
                        F.col(label).cast("double").alias("label"), F.col(weight).alias("weight"))
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                    numTrees=trees, seed=seed)
+                                    numTrees=trees, seed=seed, maxDepth=max_depth)
     return forest.fit(data)
 
 
+def ranking_quality(scores: DataFrame, label: str = "stroke", score: str = "probability") -> float:
+    """The chance that a row of class 1 has a higher score than one of class 0, equal scores counting half."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
+    return evaluator.evaluate(scores)
+
+
+def cross_validate(rows: DataFrame, depths: Sequence[int], folds: int, fold: str = "fold", label: str = "stroke",
+                   trees: int = 100, seed: int = 42, parallel: int = 4) -> list[tuple]:
+    """How well forests of each depth rank the fold that they did not learn from.
+
+    Returns ``(depth, fold, rows learned from, rows scored, quality)`` for every depth and fold; the quality is None
+    where either part lacks a class. ``parallel`` forests are trained at a time.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {(r[fold], r[label]): r["count"] for r in rows.groupBy(fold, label).count().collect()}
+
+        def assess(task: tuple[int, int]) -> tuple:
+            depth, held = task
+            scored = [counts.get((held, c), 0) for c in (0, 1)]
+            learned = [sum(n for (_, c), n in counts.items() if c == k) - scored[k] for k in (0, 1)]
+            quality = None
+            if min(*scored, *learned) > 0:
+                weighted, _ = weight_column(rows.where(F.col(fold) != held), label)
+                model = train(weighted, label, trees=trees, seed=seed, max_depth=depth)
+                quality = ranking_quality(score(model, rows.where(F.col(fold) == held).select(label, "features")), label)
+            return depth, held, sum(learned), sum(scored), quality
+
+        with ThreadPoolExecutor(parallel) as pool:
+            return list(pool.map(assess, [(depth, held) for depth in depths for held in range(folds)]))
+    finally:
+        rows.unpersist()
+
+
+def best_depth(results: list[tuple]) -> int | None:
+    """The depth with the highest mean quality in the results of ``cross_validate``, the smaller one of equals."""
+    qualities: dict[int, list[float]] = {}
+    for depth, _, _, _, quality in results:
+        if quality is not None:
+            qualities.setdefault(depth, []).append(quality)
+    return min(qualities, key=lambda depth: (-sum(qualities[depth]) / len(qualities[depth]), depth), default=None)
+
+
 def save_forest(model: RandomForestClassificationModel, path: str) -> None:
     """Save the forest, replacing an earlier one."""
     model.write().overwrite().save(path)

@@ -6,7 +6,7 @@ classes) so the filter is pushed into the scan of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from riskline.functions.time import floor_timestamp, utc_date
 from riskline.operators.ordering import number_rows
@@ -109,28 +109,65 @@ def distinct_rows(log: DataFrame) -> DataFrame:
     return log.dropDuplicates()
 
 
+def _report_items() -> dict[str, Column]:
+    """What the dashboard groups log rows by in each report with items, as text."""
+    bucket = F.to_utc_timestamp(floor_timestamp(F.col("timestamp"), 300), F.current_timezone())
+    return {"gender": F.col("gender"), "smoking_status": F.col("smoking_status"),
+            "hypertension": F.col("hypertension").cast("string"), "heart_disease": F.col("heart_disease").cast("string"),
+            "trend": F.date_format(bucket, "yyyy-MM-dd HH:mm")}
+
+
+#: Reports that are split by predicted class.
+_SPLIT = ("gender", "smoking_status")
+
+
+def totals_by_age(log: DataFrame) -> DataFrame:
+    """Log rows per (report, item, age, prediction), from which ``dashboard_from_totals`` answers any cohort.
+
+    Each log row counts once in every report. The groups are sums, so they can be kept up to date on a stream.
+    """
+    items = F.array(*[F.struct(F.lit(name).alias("report"), item.alias("item")) for name, item in _report_items().items()])
+    return log.select("age", "prediction", F.inline(items)).groupBy("report", "item", "age", "prediction").agg(
+        F.count("*").alias("rows"))
+
+
+def dashboard_from_totals(totals: DataFrame, lo: int = 0, hi: int = 100, classes=(0, 1)) -> DataFrame:
+    """The figures of ``dashboard`` for a cohort, from the totals alone."""
+    nothing, predicted = F.lit(None).cast("string"), F.col("prediction")
+    no_split = F.lit(None).cast("double")
+
+    def group(report, item, split) -> Column:
+        return F.struct(report.alias("report"), item.alias("item"), split.alias("split"))
+
+    own = group(F.col("report"), F.col("item"), F.when(F.col("report").isin(*_SPLIT), predicted))
+    overall = F.array(group(F.lit("kpis"), nothing, no_split), group(F.lit("class"), nothing, predicted), own)
+    groups = F.when(F.col("report") == "gender", overall).otherwise(F.array(own))
+    weighted = cohort(totals, lo, hi, classes).select("age", "prediction", "rows", F.explode(groups).alias("g"))
+    return _figures(weighted.groupBy("g.report", "g.item", "g.split").agg(
+        F.sum("rows").alias("rows"), (F.sum(F.col("prediction") * F.col("rows")) / F.sum("rows") * 100.0).alias("risk"),
+        (F.sum(F.col("age") * F.col("rows")) / F.sum("rows")).alias("age")))
+
+
 def dashboard(rows: DataFrame) -> DataFrame:
     """All figures of the dashboard for one cohort, as (report, item, prediction, measure, value).
 
     The cohort is read once: each row counts towards all seven reports, and their groups combine before the shuffle.
     Shares are of the whole cohort. Without rows only the headline figures are left, with 0 predictions.
     """
-    bucket = F.to_utc_timestamp(floor_timestamp(F.col("timestamp"), 300), F.current_timezone())
     nothing, predicted = F.lit(None).cast("string"), F.col("prediction")
-    reports = {
-        "kpis": (nothing, None), "class": (nothing, predicted),
-        "gender": (F.col("gender"), predicted), "smoking_status": (F.col("smoking_status"), predicted),
-        "hypertension": (F.col("hypertension").cast("string"), None),
-        "heart_disease": (F.col("heart_disease").cast("string"), None),
-        "trend": (F.date_format(bucket, "yyyy-MM-dd HH:mm"), None),
-    }
+    reports = {"kpis": (nothing, None), "class": (nothing, predicted),
+               **{name: (item, predicted if name in _SPLIT else None) for name, item in _report_items().items()}}
     groups = F.array(*[
         F.struct(F.lit(name).alias("report"), item.alias("item"),
                  (F.lit(None).cast("double") if split is None else split).alias("split"))
         for name, (item, split) in reports.items()])
-    totals = rows.select("prediction", "age", F.inline(groups)).groupBy("report", "item", "split").agg(
-        F.count("*").alias("rows"), (F.avg("prediction") * 100.0).alias("risk"), F.avg("age").alias("age"))
-    headline = rows.sparkSession.range(1).select(F.lit("kpis").alias("report")).join(
+    return _figures(rows.select("prediction", "age", F.inline(groups)).groupBy("report", "item", "split").agg(
+        F.count("*").alias("rows"), (F.avg("prediction") * 100.0).alias("risk"), F.avg("age").alias("age")))
+
+
+def _figures(totals: DataFrame) -> DataFrame:
+    """The dashboard's measures from rows, risk and mean age per (report, item, split)."""
+    headline = totals.sparkSession.range(1).select(F.lit("kpis").alias("report")).join(
         totals.where(F.col("report") == "kpis"), "report", "left")
     others = totals.where(F.col("report") != "kpis").withColumn(
         "share", F.col("rows") / F.sum("rows").over(Window.partitionBy("report")))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, functions as F
 from riskline.functions.text import is_missing
 from riskline.functions.time import utc_date
 from riskline.operators import features as feat
-from riskline.operators.intake import dedupe_capture, rejection_reasons
-from riskline.schemas import CATEGORIES, FLAGS, MESSAGE_KEY, NUMERIC
+from riskline.operators.intake import decode_capture, dedupe_capture, rejection_reasons, scorable
+from riskline.schemas import CATEGORIES, FLAGS, MESSAGE_KEY, NUMERIC, WIRE_FIELDS
 
 #: Sketches place a quantile within one part in so many of its true rank.
 QUANTILE_ACCURACY = 10_000
@@ -42,6 +42,30 @@ def reconcile(capture: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def missed_messages(capture: DataFrame, scored: DataFrame, state: PipelineModel,
+                    forest: RandomForestClassificationModel) -> DataFrame:
+    """Scorable messages that the scorer's log lacks, with their fields and the class that ``forest`` gives them.
+
+    Only messages that are not in the log are decoded and scored.
+    """
+    unseen = capture.join(scored.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_anti")
+    rows = feat.apply_state(state, scorable(decode_capture(unseen)))
+    return forest.setFeaturesCol("features").transform(rows).select(*MESSAGE_KEY, *WIRE_FIELDS, "prediction")
+
+
+def kept_scores(capture: DataFrame, scored: DataFrame) -> DataFrame:
+    """The scorer's log with the first stored row of each message, without those that today's rules reject.
+
+    Of rows scored at the same time, the one of the lower batch stays, then that of the lower class. Messages that the
+    capture lacks stay.
+    """
+    first = F.min(F.struct("scored_at", "batch_id", "prediction")).alias("kept")
+    return (
+        scored.groupBy(*MESSAGE_KEY).agg(first)
+        .join(rejection_reasons(capture).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+        .select(*MESSAGE_KEY, "kept.batch_id", "kept.prediction", "kept.scored_at"))
+
+
 def lag_by_day(capture: DataFrame, scored: DataFrame) -> DataFrame:
     """Per day of producer time, how many seconds passed until messages were first scored.
 

@@ -150,7 +150,8 @@ def prepared(spark: SparkSession, tables_dir: str) -> Artifacts:
         return Artifacts(versions[-1]) if versions else prepare(spark, tables_dir)
 
 
-def _train_on(spark: SparkSession, art: Artifacts) -> tuple[Artifacts, list]:
+def train_on(spark: SparkSession, art: Artifacts) -> tuple[Artifacts, list]:
+    """Train a forest on a prepared version and save it there."""
     art = Artifacts(art.root, new_version(spark, f"{art.root}/forests"))
     class_rows = train_forest(spark, art.feature_table, art.forest)
     spark.createDataFrame(class_rows, "stroke int, rows bigint, weight double").write.parquet(art.training_classes)
@@ -168,7 +169,7 @@ def train(spark: SparkSession, tables_dir: str) -> tuple[Artifacts, list]:
         latest = prepared(spark, tables_dir)
         if f"-{_records_tag(spark, tables_dir)}-" not in latest.root:
             latest = prepare(spark, tables_dir)
-        return _train_on(spark, latest)
+        return train_on(spark, latest)
 
 
 def saved_forest(spark: SparkSession, tables_dir: str) -> Artifacts | None:

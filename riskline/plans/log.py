@@ -280,6 +280,13 @@ def _shares_sql(flag: str) -> str:
 SELECT '{flag}', CAST({flag} AS VARCHAR), NULL, 'share', count(*) / (SELECT count(*) FROM c) FROM c GROUP BY ALL"""
 
 
+DASHBOARD_TOTALS_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{report}' AS report, {item} AS item, age, prediction, count(*) AS rows FROM prediction_log GROUP BY ALL"""
+    for report, item in [
+        ("gender", "gender"), ("smoking_status", "smoking_status"), ("hypertension", "CAST(hypertension AS VARCHAR)"),
+        ("heart_disease", "CAST(heart_disease AS VARCHAR)"),
+        ("trend", """strftime(time_bucket(INTERVAL 5 MINUTES, timezone('UTC', "timestamp")), '%Y-%m-%d %H:%M')""")])
+
 REFRESH_DASHBOARD_REPORTS_SQL = f"""WITH c AS (SELECT *, strftime(time_bucket(INTERVAL 5 MINUTES, timezone('UTC', "timestamp")), '%Y-%m-%d %H:%M') AS b
   FROM prediction_log WHERE age BETWEEN 40 AND 80 AND prediction IN (0.0, 1.0))
 SELECT 'kpis' AS report, NULL AS item, NULL AS prediction, 'predictions' AS measure, CAST(count(*) AS DOUBLE) AS value FROM c

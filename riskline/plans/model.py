@@ -6,6 +6,8 @@ the latest one (see :mod:`riskline.plans.artifacts`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -16,12 +18,14 @@ from riskline.operators import forest as rf
 from riskline.operators import intake as I
 from riskline.operators import metrics as M
 from riskline.operators import profile, scoring
+from riskline.operators.importance import input_importance
 from riskline.operators.records import preview, with_holdout
 from riskline.operators.reshape import melt
 from riskline.plans import intake as intake_plans
 from riskline.plans.artifacts import Artifacts, feature_rows, prepare, prepared, saved_forest, train, trained
 from riskline.schemas import CATEGORIES, FEATURE_TABLE_COLUMNS, FLAGS, NUMERIC, WIRE_FIELDS
 from riskline.sources.tables import read_patient_records, read_prediction_log, read_topic_capture, table_path
+from riskline.sources.versions import finish_version, new_version
 
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +92,32 @@ def assess_saved_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
         M.recall().alias("recall"), M.specificity().alias("specificity"))
 
 
+def forest_input_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the saved forest loses on the hold-out when one of its inputs is exchanged among the rows."""
+    art = trained(spark, tables_dir)
+    rows = _labelled_split(feature_rows(spark, tables_dir, art)).where("holdout")
+    return input_importance(rows, feat.load_state(art.state), rf.load_forest(art.forest))
+
+
+def tune_stroke_forest(spark: SparkSession, tables_dir: str, depths: Sequence[int] = (3, 5, 8), folds: int = 4) -> DataFrame:
+    """Cross-validate the depth of the forest on the training rows, by folds of the patients.
+
+    A forest of the best depth is trained on all of these rows and saved under ``tuned`` beside the forests in use,
+    which stay. ``auc`` is the chance that a stroke row of the fold ranks above another row.
+    """
+    art = prepared(spark, tables_dir)
+    rows = _labelled_split(feature_rows(spark, tables_dir, art)).where("not holdout").select(
+        "stroke", "features", (F.col("bucket") % folds).cast("int").alias("fold"))
+    results = rf.cross_validate(rows, depths, folds)
+    chosen = rf.best_depth(results)
+    if chosen is not None:
+        version = new_version(spark, f"{art.root}/tuned", f"depth{chosen}")
+        rf.save_forest(rf.train(rf.weight_column(rows)[0], max_depth=chosen), f"{version}/forest")
+        finish_version(spark, version)
+    return spark.createDataFrame([(*result, result[0] == chosen) for result in results],
+                                 "max_depth int, fold int, trained_rows bigint, scored_rows bigint, auc double, chosen boolean")
+
+
 def holdout_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts, recall, specificity and precision on the hold-out at each probability threshold in percent."""
     return M.threshold_curve(_holdout_scores(spark, tables_dir))

@@ -12,6 +12,7 @@ from riskline.operators import scoring
 from riskline.operators.intake import recover_rejected
 from riskline.plans import intake, log, model
 from riskline.schemas import PREDICTION_LOG, SCORED_MESSAGES, TOPIC_ROWS
+from riskline.streaming import jobs as streams
 from riskline.sources.versions import finished_versions, new_version, read_table, replace_table
 from tests.compare import assert_same_rows
 
@@ -113,3 +114,13 @@ def test_preview_shows_both_stages(spark, tables_dir):
     rows = model.preview_patient_records(spark, tables_dir).collect()
     assert [sum(r.stage == stage for r in rows) for stage in ("before", "after")] == [20, 20]
     assert all(r.bmi is None if r.stage == "before" else r.bmi_text is None and r.bmi is not None for r in rows)
+
+
+def test_dashboard_follows_from_maintained_totals(spark, tables_dir, duck):
+    totals = streams.maintain_dashboard_totals(spark, tables_dir)
+    assert_same_rows(totals, duck, log.DASHBOARD_TOTALS_SQL)
+    for lo, hi, classes in ((40, 80, (0, 1)), (0, 55, (1,)), (30, 20, (0,))):
+        expected = R.dashboard(log.filter_cohort(spark, tables_dir, lo, hi, classes))
+        rounded = [rows.withColumn("value", F.round("value", 8)) for rows in
+                   (expected, R.dashboard_from_totals(totals, lo, hi, classes))]
+        assert rounded[0].exceptAll(rounded[1]).count() == rounded[1].exceptAll(rounded[0]).count() == 0
