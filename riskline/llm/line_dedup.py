@@ -119,10 +119,8 @@ def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return lines.join(keys, "key", "left_semi").select("key", "crc", "line").distinct()
 
 
-def _near(pairs: DataFrame, lines: DataFrame, edits: int, full_chars: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of keys whose lines are near each other, as (key, crc) of either side."""
-    pairs = stored(pairs, "line-pairs")
-    texts = stored(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "line-texts")
+def _near(pairs: DataFrame, texts: DataFrame, edits: int, full_chars: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` of keys whose lines in ``texts`` are near each other, as (key, crc) of either side."""
     sides = [texts.select(F.col("key").alias(s), F.col("crc").alias(f"crc_{s}"), F.col("line").alias(f"line_{s}"))
              for s in ("a", "b")]
     # The split lines are bound once by the lambda, not split again for every character.
@@ -150,8 +148,8 @@ def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0, firsts: Dat
     Where more than ``DENSE_SEGMENT`` lines meet in a segment, such as variants
     of one template, they are matched by what is left of them without most
     characters instead: of ``2 * edits + 1`` classes of characters, two near
-    lines have one in common. Signatures of finer classes then rule out most
-    lines that are further apart before any pair is made.
+    lines have one in common. Everywhere, signatures of finer classes rule out
+    most lines that are further apart before any pair is made.
 
     With ``firsts`` (``key``, ``crc`` and the place ``first``), each line that has
     an earlier partner is sure to be in a pair with one, but not with all: lines
@@ -168,28 +166,38 @@ def similar_lines(lines: DataFrame, edits: int, full_chars: int = 0, firsts: Dat
         .withColumn("seekers", F.count(F.when(F.col("looks"), 1)).over(meet))
         .withColumn("lines", F.max("key").over(meet) != F.min("key").over(meet))
         .where("found > 0 and seekers > 0 and lines"), "line-segments")
-    sparse = met.where(F.greatest("found", "seekers") <= DENSE_SEGMENT)
-    pairs = (
-        sparse.where("looks").select("segment", F.col("key").alias("a"))
-        .join(sparse.where("not looks").select("segment", F.col("key").alias("b")), "segment").select("a", "b"))
-    dense = _texts(lines, met.where(F.greatest("found", "seekers") > DENSE_SEGMENT).select("key").distinct())
-    dense = dense.join(firsts.select("key", "crc", "first"), ["key", "crc"]) if firsts else dense.withColumn("first", F.lit(0))
-    left = stored(dense.select("key", "first", _signature(F.col("line")).alias("signature"), F.char_length("line").alias("size"),
-                               F.explode(_by_class(F.col("line"), 2 * edits + 1)).alias("left")), "line-letters")
-    seekers, settled = left, None
+    texts = _texts(lines, met.select("key").distinct())
+    texts = texts.join(firsts.select("key", "crc", "first"), ["key", "crc"]) if firsts else texts.withColumn("first", F.lit(0))
+    texts = stored(texts.withColumns({"size": F.char_length("line"), "signature": _signature(F.col("line"))}), "line-texts")
+    crowded = F.greatest("found", "seekers") > DENSE_SEGMENT
+    sparse = met.where(~crowded).join(texts, "key")
+    left = stored(
+        texts.join(met.where(crowded).select("key").distinct(), "key", "left_semi")
+        .select("key", "first", "signature", "size", F.explode(_by_class(F.col("line"), 2 * edits + 1)).alias("left")), "line-letters")
+
+    def sides(on: str, seekers: DataFrame, found: DataFrame) -> list[DataFrame]:
+        return [rows.select(on, *[F.col(c).alias(s) for c, s in (("key", s), ("size", f"size_{s}"), ("signature", f"signature_{s}"))])
+                for rows, s in ((seekers, "a"), (found, "b"))]
+
+    allowed = F.lit(edits) if not full_chars else F.least(
+        F.lit(edits), F.floor(F.least("size_a", "size_b") * edits / full_chars))
+    alike = (F.abs(F.col("size_a") - F.col("size_b")) <= allowed) & (
+        _classes_apart(F.col("signature_a"), F.col("signature_b")) <= 2 * allowed)
+    a, b = sides("segment", sparse.where("looks"), sparse.where("not looks"))
+    pairs = a.join(b, "segment").where(alike).select("a", "b")
+    a, b = sides("left", left, left)
+    settled = None
     if firsts:
-        earliest = left.groupBy("left").agg(F.min(F.struct("first", "key")).alias("earliest"))
-        settled = stored(_near(left.join(earliest, "left").select(F.col("key").alias("a"), F.col("earliest.key").alias("b"))
-                               .where("a != b").distinct(), lines, edits, full_chars), "lines-settled")
-        seekers = left.join(settled.select(F.col("a").alias("key")).distinct(), "key", "left_anti")
-    a, b = (rows.select("left", F.col("key").alias(s), F.col("size").alias(f"size_{s}"), F.col("signature").alias(f"signature_{s}"))
-            for rows, s in ((seekers, "a"), (left, "b")))
-    variants = a.join(b, "left").where(
-        (F.abs(F.col("size_a") - F.col("size_b")) <= edits)
-        & (_classes_apart(F.col("signature_a"), F.col("signature_b")) <= 2 * edits))
+        earliest = left.groupBy("left").agg(F.min(F.struct("first", "key", "size", "signature")).alias("earliest")).select(
+            "left", F.col("earliest.key").alias("b"), F.col("earliest.size").alias("size_b"),
+            F.col("earliest.signature").alias("signature_b"))
+        settled = stored(_near(a.join(earliest, "left").where("a != b").where(alike).select("a", "b").distinct(),
+                               texts, edits, full_chars), "lines-settled")
+        a = a.join(settled.select("a").distinct(), "a", "left_anti")
+    variants = a.join(b, "left").where(alike)
     found = _near(
         pairs.union(variants.select("a", "b")).where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), lines, edits, full_chars)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, edits, full_chars)
     return found.union(settled) if settled else found
 
 
