@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from riskline.functions.text import is_missing
 from riskline.functions.time import utc_date
 from riskline.operators import features as feat
+from riskline.operators import forest as rf
 from riskline.operators.intake import decode_capture, dedupe_capture, rejection_reasons, scorable
 from riskline.schemas import CATEGORIES, FLAGS, MESSAGE_KEY, NUMERIC, WIRE_FIELDS
 
@@ -50,7 +51,7 @@ def missed_messages(capture: DataFrame, scored: DataFrame, state: PipelineModel,
     """
     unseen = capture.join(scored.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_anti")
     rows = feat.apply_state(state, scorable(decode_capture(unseen)))
-    return forest.setFeaturesCol("features").transform(rows).select(*MESSAGE_KEY, *WIRE_FIELDS, "prediction")
+    return rf.predict(forest, rows).select(*MESSAGE_KEY, *WIRE_FIELDS, "prediction")
 
 
 def kept_scores(capture: DataFrame, scored: DataFrame) -> DataFrame:
@@ -97,5 +98,5 @@ def rescore(log: DataFrame, state: PipelineModel, forest: RandomForestClassifica
     inputs = log.select(
         F.struct(*log.columns).alias("row"), missing.alias("missing"),
         *[F.when(missing, 0).otherwise(F.col(name)).alias(name) for name in [*NUMERIC, *FLAGS]], *CATEGORIES)
-    scored = forest.setFeaturesCol("features").transform(feat.apply_state(state, inputs))
+    scored = rf.predict(forest, feat.apply_state(state, inputs))
     return scored.select("row.*", F.when(~F.col("missing"), F.col("prediction")).alias("new_prediction"))
