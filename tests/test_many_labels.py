@@ -41,3 +41,11 @@ def test_forest_learns_and_scores_with_many_labels(spark, tmp_path):
     scored = rf.score(model, spark.read.parquet(str(tmp_path / "rows")))
     assert model.numFeatures < 15
     assert scored.where(F.col("prediction") == F.col("stroke")).count() > 0.9 * scored.count()
+
+
+def test_stored_encodings_do_not_list_all_labels(spark):
+    records = _records(spark, 100)
+    state = feat.fit_state(records)
+    for rows in (feat.apply_state(state, records).select("features"),
+                 feat.encode_and_scale(state, records).select("gender_idx", "gender_enc")):
+        assert "label 7" not in rows.schema.json()

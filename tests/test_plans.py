@@ -73,3 +73,8 @@ def test_featurizing_stream_parses_once(spark, tables_dir):
     plan = stream._jdf.queryExecution().logical().toString()
     assert "Generate inline" in plan
     assert stream.isStreaming
+
+
+def test_text_of_a_message_is_searched_once_for_each_field(spark, tables_dir):
+    rows = I.scorable(I.decode_capture(plans_intake._capture(spark, tables_dir)))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count('"bmi"') == 1
