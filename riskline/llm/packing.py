@@ -23,6 +23,8 @@ DIMENSIONS = 3
 GRID_BITS = 10
 SPREAD = 6.0
 BYTES_AT_ONCE = 1 << 20
+#: Token ids that a worker gathers before it hands them on.
+IDS_AT_ONCE = 1 << 19
 #: The pattern that cuts a text into the pieces that byte-pair merges stay within.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -121,7 +123,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int =
         encode = partial(_encoding(ranks.value).encode, allowed_special="all")
         sequence, offset = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            pieces = []
+            pieces, held = [], 0
             for doc, text in zip(batch["id"].array, batch["text"]):
                 ids = np.array([*encode(text), END_ID], dtype="<u4")
                 start = 0
@@ -133,7 +135,12 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int =
                     offset += len(piece)
                     if offset == length:
                         sequence, offset = sequence + 1, 0
-            yield pd.DataFrame(pieces, columns=names)
+                held += len(ids)
+                if held >= IDS_AT_ONCE:
+                    yield pd.DataFrame(pieces, columns=names)
+                    pieces, held = [], 0
+            if pieces:
+                yield pd.DataFrame(pieces, columns=names)
 
     return (
         rows.withColumn("key", curve_key(F.col("text")))

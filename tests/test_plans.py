@@ -76,5 +76,5 @@ def test_featurizing_stream_parses_once(spark, tables_dir):
 
 
 def test_text_of_a_message_is_searched_once_for_each_field(spark, tables_dir):
-    rows = I.scorable(I.decode_capture(plans_intake._capture(spark, tables_dir)))
+    rows = I.scorable(I.decode_capture(read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet")))
     assert rows._jdf.queryExecution().optimizedPlan().toString().count('"bmi"') == 1
