@@ -27,6 +27,13 @@ def test_folds_without_a_class_have_no_quality(spark):
     assert found == [(2, 0, 2, 8, None), (2, 1, 8, 2, None)]
 
 
+def test_fewer_forests_learn_at_once_from_many_rows():
+    assert rf.forests_at_once(300_000, cores=8, most=4) == 4
+    assert rf.forests_at_once(800_000, cores=8, most=4) == 2
+    assert rf.forests_at_once(50_000_000, cores=8, most=4) == 1
+    assert rf.forests_at_once(0, cores=8, most=4) == 4
+
+
 def test_depths_are_tuned_beside_the_forest_in_use(spark, tables_dir):
     before = trained(spark, tables_dir)
     rows = model.tune_stroke_forest(spark, tables_dir).collect()
