@@ -80,3 +80,8 @@ def test_conditions_on_a_message_do_not_search_its_text_again(spark, tables_dir)
     searches = [rows._jdf.queryExecution().optimizedPlan().toString().count('"bmi"')
                 for rows in (decoded, I.scorable(decoded))]
     assert searches[0] == searches[1] > 0
+
+
+def test_decoding_names_one_parse_of_each_message(spark, tables_dir):
+    decoded = I.decode(read_topic_capture(spark, f"{tables_dir}/intake_messages.parquet"))
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
