@@ -149,6 +149,27 @@ def test_batches_are_counted_one_by_one(spark, tables_dir):
     assert sum(r["rows"] for r in counts) == I.dedupe_capture(capture).count()
 
 
+def test_a_batch_takes_a_limited_number_of_bytes(spark, tmp_path):
+    from riskline.schemas import TOPIC_ROWS
+    from riskline.streaming import sources
+    from riskline.streaming.sinks import read_batches
+    arrivals = str(tmp_path / "arrivals")
+    rows = spark.range(0, 4000, 1, 4).select(
+        F.lit(None).cast("binary").alias("key"), F.encode(F.col("id").cast("string"), "UTF-8").alias("value"),
+        F.lit("made-up").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_ROWS.fields]).write.parquet(arrivals)
+    largest = max(file.stat().st_size for file in (tmp_path / "arrivals").glob("*.parquet"))
+
+    def batches(name: str, **limit) -> list[int]:
+        messages = P.distinct_messages(sources.capture_stream(spark, arrivals, **limit))
+        J.finish(J.run_batch_counts(messages, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"), available_now=True))
+        return [row["rows"] for row in read_batches(spark, str(tmp_path / name)).collect()]
+
+    assert batches("limited", max_bytes_per_trigger=largest) == [1000] * 4
+    assert batches("usual") == batches("unlimited", max_bytes_per_trigger=None) == [4000]
+
+
 def test_interval_state_dedupe_equals_key_dedupe(spark, any_dir):
     state = feat.load_state(prepared(spark, any_dir).state)
     folder = tempfile.mkdtemp(prefix="riskline-intervals-")
